@@ -27,16 +27,22 @@ from carwash.session import broadcast_if_small, job_dir, pin
 from carwash.sources.registry import Registry
 
 CC = "engine_displacement_cc"
-DATE_YEAR = {
-    "min_reg_date": ("min", F.col("registration_date")),
-    "max_reg_date": ("max", F.col("registration_date")),
-    "min_year": ("min", F.col("model_year")),
-    "max_year": ("max", F.col("model_year")),
-}
-PLATE_BYTES = {
-    "min_len": ("min", byte_length("plate_number")),
-    "max_len": ("max", byte_length("plate_number")),
-}
+
+
+def date_year_measures() -> dict:
+    return {
+        "min_reg_date": ("min", F.col("registration_date")),
+        "max_reg_date": ("max", F.col("registration_date")),
+        "min_year": ("min", F.col("model_year")),
+        "max_year": ("max", F.col("model_year")),
+    }
+
+
+def plate_byte_measures() -> dict:
+    return {
+        "min_len": ("min", byte_length("plate_number")),
+        "max_len": ("max", byte_length("plate_number")),
+    }
 
 
 def by_class(df: DataFrame, classes: DataFrame, measures: dict) -> DataFrame:
@@ -48,12 +54,12 @@ def by_class(df: DataFrame, classes: DataFrame, measures: dict) -> DataFrame:
 
 def profile_date_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global extremes of registration date and model year."""
-    return ranges(Registry(spark, data_dir).vehicles, DATE_YEAR)
+    return ranges(Registry(spark, data_dir).vehicles, date_year_measures())
 
 
 def profile_plate_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortest and longest raw plate in UTF-8 bytes."""
-    return ranges(Registry(spark, data_dir).vehicles, PLATE_BYTES)
+    return ranges(Registry(spark, data_dir).vehicles, plate_byte_measures())
 
 
 def profile_engine_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +94,14 @@ def value_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_share_of(named, CC, ENGINE_GROUP)
 
 
-REGISTRY_PROFILE = {
-    "n_rows": ("count", F.lit(1)),
-    "min_cc": ("min", F.col(CC)),
-    "max_cc": ("max", F.col(CC)),
-    "min_doors": ("min", F.col("num_doors")),
-    "max_doors": ("max", F.col("num_doors")),
-}
+def registry_profile_measures() -> dict:
+    return {
+        "n_rows": ("count", F.lit(1)),
+        "min_cc": ("min", F.col(CC)),
+        "max_cc": ("max", F.col(CC)),
+        "min_doors": ("min", F.col("num_doors")),
+        "max_doors": ("max", F.col("num_doors")),
+    }
 
 
 def profile_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,11 +112,11 @@ def profile_registry(spark: SparkSession, data_dir: str, out_dir: str | None = N
     returns row count, displacement and door extremes per class name."""
     out_dir = out_dir or job_dir(spark, "profile_registry")
     reg = Registry(spark, data_dir)
-    ranges(reg.vehicles, {**DATE_YEAR, **PLATE_BYTES}).write.mode("overwrite").parquet(
+    ranges(reg.vehicles, {**date_year_measures(), **plate_byte_measures()}).write.mode("overwrite").parquet(
         f"{out_dir}/global_ranges"
     )
     value_share(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/value_share")
-    return by_class(reg.vehicles, reg.vehicle_classes, REGISTRY_PROFILE)
+    return by_class(reg.vehicles, reg.vehicle_classes, registry_profile_measures())
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

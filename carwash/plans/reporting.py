@@ -210,14 +210,14 @@ def verify_cleaned_registry(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_D
     normalised plate byte lengths. Also writes the global date and year
     ranges after cleaning and the quality impact table under ``out_dir``."""
     from carwash.functions.text import byte_length
-    from carwash.plans.profiling import DATE_YEAR, by_class
+    from carwash.plans.profiling import by_class, date_year_measures
     from carwash.operators.profile import ranges
 
     out_dir = out_dir or job_dir(spark, "verify_cleaned_registry")
     reg = Registry(spark, data_dir)
     audited(spark, data_dir, as_of).write.mode("overwrite").parquet(f"{out_dir}/audit")
     audit = spark.read.parquet(f"{out_dir}/audit")
-    ranges(audit, DATE_YEAR).write.mode("overwrite").parquet(f"{out_dir}/global_ranges")
+    ranges(audit, date_year_measures()).write.mode("overwrite").parquet(f"{out_dir}/global_ranges")
     quality_impact(audit).write.mode("overwrite").parquet(f"{out_dir}/report_quality_impact")
     plate = byte_length("plate_number")
     return by_class(audit, reg.vehicle_classes, {

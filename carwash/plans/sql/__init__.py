@@ -1,15 +1,31 @@
 """DuckDB SQL stating what some jobs return, one ``<job>.sql`` file each,
 over views named after the registry tables. Tests compare each job with its
-SQL on the same tables."""
+SQL on the same tables.
+
+A file whose first line is ``-- @cleaning_audit`` continues the common table
+expressions of ``cleaning_audit.sql``, the audited cleaning pass that several
+reports share.
+"""
 
 from __future__ import annotations
 
 from importlib import resources
 
+INCLUDE = "-- @cleaning_audit"
+FRAGMENTS = {"cleaning_audit"}
 
-def sql_text(name: str) -> str:
+
+def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def sql_text(name: str) -> str:
+    text = _read(name)
+    if text.startswith(INCLUDE):
+        text = _read("cleaning_audit") + text[len(INCLUDE):]
+    return text
+
+
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    names = (p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    return sorted(n for n in names if n not in FRAGMENTS)

@@ -1,0 +1,2 @@
+-- @cleaning_audit
+SELECT vehicle_class, brand_name, line_name, min_cc, max_cc, typical_engine FROM adjusted

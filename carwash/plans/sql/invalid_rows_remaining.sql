@@ -1,0 +1,6 @@
+-- @cleaning_audit
+SELECT vehicle_id, 'num_doors' AS column_name, num_doors AS value FROM flagged WHERE num_doors_invalid_after
+UNION ALL
+SELECT vehicle_id, 'engine_displacement_cc', engine_displacement_cc FROM flagged WHERE engine_displacement_cc_invalid_after
+UNION ALL
+SELECT vehicle_id, 'model_year', model_year FROM flagged WHERE model_year_invalid_after

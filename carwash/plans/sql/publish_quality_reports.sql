@@ -1,0 +1,21 @@
+-- @cleaning_audit
+, counts AS (
+  SELECT 'num_doors' AS column_name, count(*) AS n_rows,
+         count(*) FILTER (WHERE num_doors_invalid_before) AS n_invalid_before,
+         count(*) FILTER (WHERE num_doors_invalid_before AND NOT num_doors_invalid_after) AS n_corrected,
+         count(*) FILTER (WHERE num_doors_invalid_after) AS n_invalid_after FROM flagged
+  UNION ALL
+  SELECT 'engine_displacement_cc', count(*),
+         count(*) FILTER (WHERE engine_displacement_cc_invalid_before),
+         count(*) FILTER (WHERE engine_displacement_cc_invalid_before AND NOT engine_displacement_cc_invalid_after),
+         count(*) FILTER (WHERE engine_displacement_cc_invalid_after) FROM flagged
+  UNION ALL
+  SELECT 'model_year', count(*),
+         count(*) FILTER (WHERE model_year_invalid_before),
+         count(*) FILTER (WHERE model_year_invalid_before AND NOT model_year_invalid_after),
+         count(*) FILTER (WHERE model_year_invalid_after) FROM flagged)
+SELECT column_name, n_rows, n_invalid_before, n_corrected, n_invalid_after,
+       CASE WHEN n_invalid_before > 0
+            THEN ((20000 * n_corrected + n_invalid_before) // (2 * n_invalid_before)) / 100.0 END::DOUBLE AS pct_corrected,
+       (((20000 * n_invalid_after + n_rows) // (2 * n_rows)) / 100.0)::DOUBLE AS pct_invalid_after
+FROM counts

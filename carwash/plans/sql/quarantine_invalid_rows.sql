@@ -1,0 +1,10 @@
+-- @cleaning_audit
+, withr AS (
+  SELECT *, list_sort(list_filter([
+      CASE WHEN engine_displacement_cc_invalid_after THEN 'engine_displacement_cc' END,
+      CASE WHEN model_year_invalid_after THEN 'model_year' END,
+      CASE WHEN num_doors_invalid_after THEN 'num_doors' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM flagged)
+SELECT vehicle_id, brand_id, line_id, version_id, vehicle_class_id, body_type_id, registration_date,
+       plate_number, vehicle_status_id, service_mode_id, city_id, model_year, engine_displacement_cc, num_doors, reasons
+FROM withr WHERE len(reasons) > 0

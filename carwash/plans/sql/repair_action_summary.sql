@@ -1,0 +1,8 @@
+-- @cleaning_audit
+, acts AS (
+  SELECT 'num_doors' AS column_name, doors_action AS action, num_doors IS DISTINCT FROM raw_num_doors AS changed FROM flagged
+  UNION ALL SELECT 'engine_displacement_cc', engine_action,
+         engine_displacement_cc IS DISTINCT FROM raw_engine_displacement_cc FROM flagged
+  UNION ALL SELECT 'model_year', year_action, model_year IS DISTINCT FROM raw_model_year FROM flagged)
+SELECT column_name, action, count(*) AS n_rows, CAST(count(*) FILTER (WHERE changed) AS BIGINT) AS n_changed
+FROM acts GROUP BY column_name, action

@@ -1,0 +1,5 @@
+-- @cleaning_audit
+SELECT vehicle_id, brand_id, line_id, version_id, vehicle_class_id, body_type_id, registration_date,
+       raw_plate_number AS plate_number, vehicle_status_id, service_mode_id, city_id,
+       raw_model_year AS model_year, engine_displacement_cc, raw_num_doors AS num_doors, engine_action
+FROM flagged

@@ -1,0 +1,10 @@
+-- @cleaning_audit
+, sides AS (
+  SELECT 'num_doors' AS column_name, raw_num_doors AS value, 1 AS b, 0 AS a FROM flagged
+  UNION ALL SELECT 'num_doors', num_doors, 0, 1 FROM flagged
+  UNION ALL SELECT 'engine_displacement_cc', raw_engine_displacement_cc, 1, 0 FROM flagged
+  UNION ALL SELECT 'engine_displacement_cc', engine_displacement_cc, 0, 1 FROM flagged
+  UNION ALL SELECT 'model_year', raw_model_year, 1, 0 FROM flagged
+  UNION ALL SELECT 'model_year', model_year, 0, 1 FROM flagged)
+SELECT column_name, CAST(value AS INTEGER) AS value, CAST(sum(b) AS BIGINT) AS n_before, CAST(sum(a) AS BIGINT) AS n_after
+FROM sides GROUP BY column_name, value
