@@ -59,10 +59,25 @@ def value_share(df: DataFrame, col: str, by: Sequence[str], count: str = "num_re
     )
 
 
-def approx_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column, in one
-    aggregate: ``column_name, approx_distinct`` (double)."""
-    row = df.agg(*[F.approx_count_distinct(c, rsd).cast("double").alias(c) for c in columns])
+def approx_cardinality(df: DataFrame, columns: Sequence[str], lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per column from HyperLogLog
+    sketches (relative standard error about 1.04 / sqrt(2^lg_config_k), 0.8%
+    at the default), in one aggregate whose sketches merge map-side:
+    ``column_name, approx_distinct`` (double). Dates are sketched as day
+    numbers, other non-integer, non-string types as strings."""
+    from pyspark.sql import types as T
+
+    def key(c: str):
+        t = df.schema[c].dataType
+        if isinstance(t, T.DateType):
+            return F.unix_date(c)
+        if isinstance(t, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+            return F.col(c)
+        return F.col(c).cast("string")
+
+    row = df.agg(*[
+        F.hll_sketch_estimate(F.hll_sketch_agg(key(c), lg_config_k)).cast("double").alias(c) for c in columns
+    ])
     return row.unpivot([], list(columns), "column_name", "approx_distinct")
 
 

@@ -60,7 +60,7 @@ def door_donors(facts: DataFrame, rules: DataFrame, col: str = "num_doors") -> D
     ranges = rules.select("vehicle_class_id", "door_low", "door_high").where(
         F.col("door_low").isNotNull()
     )
-    return facts.join(broadcast_if_small(ranges), "vehicle_class_id").where(
+    return facts.join(broadcast_if_small(ranges, bound_by=rules), "vehicle_class_id").where(
         F.col(col).between(F.col("door_low"), F.col("door_high"))
     )
 
@@ -109,10 +109,10 @@ def impute_doors(facts: DataFrame, rules: DataFrame, modes: DataFrame, col: str
         F.col("door_high").alias("__door_high"),
         F.col("door_const").alias("__door_const"),
     )
-    j = facts.join(broadcast_if_small(r), "vehicle_class_id", "left")
+    j = facts.join(broadcast_if_small(r, bound_by=rules), "vehicle_class_id", "left")
     for i, (level, keys) in enumerate(levels, 1):
         m = modes.where(F.col("level") == level).select(*keys, F.col("mode_doors").alias(f"__mode_{i}"))
-        j = j.join(broadcast_if_small(m), list(keys), "left")
+        j = j.join(broadcast_if_small(m, bound_by=modes), list(keys), "left")
     v = F.col(col)
     const, low, high = F.col("__door_const"), F.col("__door_low"), F.col("__door_high")
     mode_cols = [F.col(f"__mode_{i}") for i in range(1, len(levels) + 1)]
@@ -159,23 +159,24 @@ def group_name_maps(classes: DataFrame, brands: DataFrame, lines: DataFrame):
 
 
 def with_group_names(facts: DataFrame, classes: DataFrame, brands: DataFrame,
-                     lines: DataFrame, how: str = "inner") -> DataFrame:
+                     lines: DataFrame, how: str = "inner", maps=None) -> DataFrame:
     """Attach canonical class, brand and line names; ``inner`` leaves out rows
-    with an unmatched id."""
-    c, b, l = group_name_maps(classes, brands, lines)
+    with an unmatched id. Each map has at most its lookup's rows, so the
+    lookup's checked size bounds the broadcast."""
+    c, b, l = maps or group_name_maps(classes, brands, lines)
     return (
-        facts.join(broadcast_if_small(c), "vehicle_class_id", how)
-        .join(broadcast_if_small(b), "brand_id", how)
-        .join(broadcast_if_small(l), "line_id", how)
+        facts.join(broadcast_if_small(c, bound_by=classes), "vehicle_class_id", how)
+        .join(broadcast_if_small(b, bound_by=brands), "brand_id", how)
+        .join(broadcast_if_small(l, bound_by=lines), "line_id", how)
     )
 
 
 def typical_engine(facts: DataFrame, classes: DataFrame, brands: DataFrame, lines: DataFrame,
-                   col: str = "engine_displacement_cc") -> DataFrame:
+                   col: str = "engine_displacement_cc", maps=None) -> DataFrame:
     """Most frequent non-null displacement per (class, brand, line) name group,
     all rows voting, the smallest on a tie: ``vehicle_class, brand_name,
     line_name, typical_engine, n_rows``."""
-    named = with_group_names(facts.select(*ENGINE_GROUP_IDS, col), classes, brands, lines)
+    named = with_group_names(facts.select(*ENGINE_GROUP_IDS, col), classes, brands, lines, maps=maps)
     return top_value(named, col, ENGINE_GROUP, "typical_engine", "n_rows")
 
 
@@ -211,11 +212,11 @@ def adjusted_ranges(typical: DataFrame, ranges: dict = ENGINE_RANGES,
 
 
 def engine_ranges_by_id(adjusted: DataFrame, classes: DataFrame, brands: DataFrame,
-                        lines: DataFrame) -> DataFrame:
+                        lines: DataFrame, maps=None) -> DataFrame:
     """Expand name-keyed group ranges to every id combination carrying those
     names: ``vehicle_class_id, brand_id, line_id, min_cc, max_cc,
     typical_engine``. Small: one row per group and id alias."""
-    c, b, l = group_name_maps(classes, brands, lines)
+    c, b, l = maps or group_name_maps(classes, brands, lines)
     groups = adjusted.where(F.col("brand_name").isNotNull())
     return (
         groups.join(c, "vehicle_class")
@@ -238,7 +239,7 @@ def repair_to_typical(facts: DataFrame, ranges: DataFrame, col: str = "engine_di
         F.col("max_cc").alias("__max_cc"),
         F.col("typical_engine").alias("__typical_engine"),
     )
-    j = facts.join(broadcast_if_small(r), list(ENGINE_GROUP_IDS), "left")
+    j = facts.join(broadcast_if_small(r, bound_by=ranges), list(ENGINE_GROUP_IDS), "left")
     v = F.col(col)
     ruled = F.col("__min_cc").isNotNull() & v.isNotNull()
     outside = ruled & ~v.between(F.col("__min_cc"), F.col("__max_cc"))
@@ -261,7 +262,7 @@ def year_envelope(facts: DataFrame, classes: DataFrame, col: str = "model_year",
     ``vehicle_class_id, brand_id, line_id, version_id, min_year, max_year``."""
     known = classes.select("vehicle_class_id").where(F.col("vehicle_class_id").isNotNull()).distinct()
     rows = facts.select(*YEAR_GROUP_IDS, col, date_col).join(
-        broadcast_if_small(known), "vehicle_class_id", "left_semi"
+        broadcast_if_small(known, bound_by=classes), "vehicle_class_id", "left_semi"
     )
     return envelope(rows, col, YEAR_GROUP_IDS, F.col(col) == F.year(date_col), "min_year", "max_year")
 
@@ -298,7 +299,7 @@ def repair_year(facts: DataFrame, env: DataFrame, as_of=None, col: str = "model_
     e = env.select(
         *YEAR_GROUP_IDS, F.col("min_year").alias("__min_year"), F.col("max_year").alias("__max_year")
     )
-    j = facts.join(broadcast_if_small(e), list(YEAR_GROUP_IDS), "left")
+    j = facts.join(broadcast_if_small(e, bound_by=env), list(YEAR_GROUP_IDS), "left")
     v = F.col(col)
     ry = F.year(F.col(date_col))
     suspect = year_suspect(v, F.col(date_col), as_of, tolerance, future_slack)

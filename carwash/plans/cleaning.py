@@ -25,6 +25,7 @@ from carwash.operators.repair import (
     doors_invalid,
     engine_invalid,
     engine_ranges_by_id,
+    group_name_maps,
     impute_doors,
     repair_to_typical,
     repair_year,
@@ -61,10 +62,10 @@ def learn(facts: DataFrame, classes: DataFrame, brands: DataFrame, lines: DataFr
     ``pinned`` they are written to the checkpoint folder so the apply pass
     reads small tables, never the facts again."""
     rules = class_rules(classes)
+    maps = group_name_maps(classes, brands, lines)
     modes = door_mode_levels(facts, rules)
-    ranges = engine_ranges_by_id(
-        adjusted_ranges(typical_engine(facts, classes, brands, lines)), classes, brands, lines
-    )
+    typical = typical_engine(facts, classes, brands, lines, maps=maps)
+    ranges = engine_ranges_by_id(adjusted_ranges(typical), classes, brands, lines, maps=maps)
     env = year_envelope(facts, classes)
     if pinned:
         modes, ranges, env = pin(modes), pin(ranges), pin(env)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carwash.plans import cleaning
 from carwash.plans.cleaning import SNAPSHOT_DATE
 from carwash.schema import VEHICLE_COLUMNS
-from carwash.session import job_dir
+from carwash.session import job_dir, pin
 from carwash.sources import feed as feed_parser
 from carwash.sources.registry import Registry
 
@@ -118,7 +118,7 @@ def clean_new_registrations(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_D
     row twice. Returns ``feed_file, line_no`` and the 14 cleaned columns."""
     out_dir = out_dir or job_dir(spark, "clean_new_registrations")
     reg = Registry(spark, data_dir)
-    new_rows, _ = accepted_rows(reg.vehicle_feed)
+    new_rows = pin(accepted_rows(reg.vehicle_feed)[0])
     old = reg.vehicles.select(
         F.lit(None).cast("string").alias("feed_file"), F.lit(None).cast("int").alias("line_no"),
         *VEHICLE_COLUMNS,

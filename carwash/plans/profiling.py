@@ -121,8 +121,8 @@ def profile_registry(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct non-null values in each registry
-    column (relative standard deviation 1%), from one aggregate."""
-    return approx_cardinality(Registry(spark, data_dir).vehicles, VEHICLE_COLUMNS, rsd=0.01)
+    column (relative standard error about 0.8%), from one aggregate."""
+    return approx_cardinality(Registry(spark, data_dir).vehicles, VEHICLE_COLUMNS)
 
 
 def approx_displacement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

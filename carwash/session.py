@@ -45,22 +45,45 @@ def job_dir(spark: SparkSession, job: str) -> str:
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared folder and return the
+    written table, cutting its lineage.
 
-    Used for learned statistics: they are computed once, survive the loss of
-    an executor, and later joins read the small written copy instead of
-    recomputing it from the fact table.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    Used for learned statistics: they are computed once (one job, unlike an
+    unpersisted RDD checkpoint, which computes its input twice), survive the
+    loss of an executor, and later joins read the small written copy instead
+    of recomputing it from the fact table."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/carwash/pinned/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+_checked_rows: dict[tuple, int] = {}
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> int:
+    """Rows of ``df``, counted up to ``max_rows + 1``. For a plan over files
+    the count is kept per logical plan and file list, so a lookup read by
+    several operators of one job is counted once."""
+    files = tuple(sorted(df.inputFiles()))
+    if not files:
+        return df.limit(max_rows + 1).count()
+    key = (df.semanticHash(), files, max_rows)
+    if key not in _checked_rows:
+        _checked_rows[key] = df.limit(max_rows + 1).count()
+    return _checked_rows[key]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap on
-    a pinned statistics table or a lookup; a larger table is returned as it is
-    and joined by a shuffle.
+    The count reads at most ``max_rows + 1`` rows, so the check stays cheap
+    on a pinned statistics table or a lookup. ``bound_by`` names a table
+    whose row count bounds ``df``'s (a map derived from a lookup has at most
+    the lookup's rows), to check the source instead. A larger table is
+    returned as it is and joined by a shuffle, with adaptive execution
+    splitting skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
+    n = bounded_rows(bound_by if bound_by is not None else df, max_rows)
     return F.broadcast(df) if n <= max_rows else df

@@ -31,7 +31,7 @@ NAMES = [n for n in available() if n in JOBS]
 
 
 def test_every_sql_has_a_job():
-    missing = [n for n in available() if n not in JOBS and n not in ("csv_load", "load_registry")]
+    missing = [n for n in available() if n not in JOBS]
     assert not missing
 
 
