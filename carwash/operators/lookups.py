@@ -16,18 +16,22 @@ from carwash.functions.text import fold, strip_space
 
 def canonical_names(lookup: DataFrame, id_col: str, name_col: str, out_col: str,
                     strip: bool = False) -> DataFrame:
-    """Map each id to the spelling of its name carried by the smallest id whose
-    name compares equal ignoring case and accents (and outer white space when
-    ``strip``). Output: ``(id_col, out_col)``, one row per id."""
+    """Map each id to the canonical member of its name group: names that
+    compare equal ignoring case and accents (and outer white space when
+    ``strip``) form a group, whose canonical id is its smallest id and whose
+    spelling is that id's name. Output: ``(id_col, canonical_<id_col>,
+    out_col)``, one row per id."""
     name = strip_space(F.col(name_col)) if strip else F.col(name_col)
     keyed = lookup.where(F.col(id_col).isNotNull()).select(
         F.col(id_col), F.col(name_col), fold(name).alias("__key")
     )
-    canon = keyed.groupBy("__key").agg(F.min_by(F.col(name_col), F.col(id_col)).alias("__canon"))
+    canon = keyed.groupBy("__key").agg(
+        F.min(id_col).alias("__cid"), F.min_by(F.col(name_col), F.col(id_col)).alias("__canon")
+    )
     return (
         keyed.join(canon, "__key")
         .groupBy(id_col)
-        .agg(F.min("__canon").alias(out_col))
+        .agg(F.min("__cid").alias(f"canonical_{id_col}"), F.min("__canon").alias(out_col))
     )
 
 

@@ -46,13 +46,17 @@ def ranges_by_label(df: DataFrame, measures: Mapping[str, tuple[str, Column]], i
 
 
 def value_share(df: DataFrame, col: str, by: Sequence[str], count: str = "num_records",
-                pct: str = "pct_in_group") -> DataFrame:
+                pct: str = "pct_in_group", counted: str | None = None) -> DataFrame:
     """Count of each value (NULL included) per group and its percentage of the
     group, rounded half up to 2 decimals from the exact fraction; ordered by
-    group, then count descending, then value."""
+    group, then count descending, then value. ``counted`` names a count
+    column when ``df`` is already a histogram."""
     from carwash.operators.stats import share_in_group, value_counts
 
-    counts = value_counts(df, col, by, count)
+    if counted:
+        counts = df.groupBy(*by, col).agg(F.sum(counted).alias(count))
+    else:
+        counts = value_counts(df, col, by, count)
     shared = share_in_group(counts, by, count, pct)
     return shared.select(*by, col, count, pct).orderBy(
         *[F.col(b).asc_nulls_first() for b in by], F.col(count).desc(), F.col(col).asc_nulls_first()

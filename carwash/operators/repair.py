@@ -77,21 +77,108 @@ def door_mode_levels(facts: DataFrame, rules: DataFrame, col: str = "num_doors",
     """
     donors = door_donors(facts.select(*LEVEL_KEYS, col), rules, col)
     hist = donors.groupBy(*LEVEL_KEYS, col).agg(F.count(F.lit(1)).alias("__n"))
+    return door_modes_from_counts(hist, col, "__n", levels)
+
+
+def door_modes_from_counts(hist: DataFrame, value: str, count: str, levels=DOOR_LEVELS) -> DataFrame:
+    """Per-level donor modes from a donor histogram over the five level keys
+    (the ``door_mode_levels`` output). Each level sums the histogram."""
     parts = []
     for level, keys in levels:
-        counts = hist.groupBy(*keys, col).agg(F.sum("__n").alias("__n"))
-        modes = mode_from_counts(counts, col, "__n", keys, "mode_doors", "n_rows")
+        counts = hist.groupBy(*keys, value).agg(F.sum(count).alias("__n"))
+        modes = mode_from_counts(counts, value, "__n", keys, "mode_doors", "n_rows")
         parts.append(
             modes.select(
                 F.lit(level).alias("level"),
                 *[(F.col(k) if k in keys else F.lit(None).cast("long")).alias(k) for k in LEVEL_KEYS],
-                "mode_doors",
+                F.col("mode_doors").cast("int").alias("mode_doors"),
                 "n_rows",
             )
         )
     return union_all(parts)
 
 
+# Fields of the one-pass cleaning histogram: which statistic a count feeds
+# (STAT_DOORS, STAT_ENGINE, STAT_YEAR), the id keys it is grouped by (NULL
+# where unused) and the counted value. Displacement entries carry the
+# canonical ids of their class, brand and line names in the id columns.
+STAT_FIELDS = ("stat", *LEVEL_KEYS, "value")
+STAT_DOORS, STAT_ENGINE, STAT_YEAR = 0, 1, 2
+
+
+def cleaning_histogram(facts: DataFrame, rules: DataFrame, maps, classes: DataFrame,
+                       brands: DataFrame, lines: DataFrame) -> DataFrame:
+    """Counts for every statistic cleaning learns, from one pass over the
+    facts.
+
+    Each row contributes up to three tagged entries: door donors (the class
+    has a door range and the value is inside it; keyed by the five level
+    keys), displacements (known class, brand and line and a non-null value;
+    keyed by the canonical ids of the names) and trusted model years (known
+    class and model year equal to the registration year; keyed by class,
+    brand, line and version). All keys are integers, so one hash aggregate
+    with map-side combining reduces them to ``STAT_FIELDS`` plus ``n``: the
+    fact table is read once for all three statistics."""
+    c, b, l = maps
+    known = rules.select(
+        "vehicle_class_id", "door_low", "door_high", F.lit(True).alias("__known_class")
+    )
+    f = (
+        facts.select(*LEVEL_KEYS, "num_doors", "engine_displacement_cc", "model_year", "registration_date")
+        .join(broadcast_if_small(known, bound_by=classes), "vehicle_class_id", "left")
+        .join(broadcast_if_small(c.drop("vehicle_class"), bound_by=classes), "vehicle_class_id", "left")
+        .join(broadcast_if_small(b.drop("brand_name"), bound_by=brands), "brand_id", "left")
+        .join(broadcast_if_small(l.drop("line_name"), bound_by=lines), "line_id", "left")
+    )
+
+    def entry(stat: int, keys: dict, value) -> Column:
+        fields = {k: keys.get(k, F.lit(None)).cast("long").alias(k) for k in LEVEL_KEYS}
+        return F.struct(F.lit(stat).cast("tinyint").alias("stat"), *fields.values(),
+                        value.cast("int").alias("value"))
+
+    canon = {k: F.col(f"canonical_{k}") for k in ENGINE_GROUP_IDS}
+    doors = F.when(
+        F.col("num_doors").between(F.col("door_low"), F.col("door_high")),
+        entry(STAT_DOORS, {k: F.col(k) for k in LEVEL_KEYS}, F.col("num_doors")),
+    )
+    engine = F.when(
+        canon["vehicle_class_id"].isNotNull() & canon["brand_id"].isNotNull()
+        & canon["line_id"].isNotNull() & F.col("engine_displacement_cc").isNotNull(),
+        entry(STAT_ENGINE, canon, F.col("engine_displacement_cc")),
+    )
+    year = F.when(
+        F.col("__known_class") & (F.col("model_year") == F.year("registration_date")),
+        entry(STAT_YEAR, {k: F.col(k) for k in YEAR_GROUP_IDS}, F.col("model_year")),
+    )
+    return (
+        f.select(F.explode(F.array(doors, engine, year)).alias("e"))
+        .where(F.col("e").isNotNull())
+        .select("e.*")
+        .groupBy(*STAT_FIELDS)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def typical_from_counts(counts: DataFrame, maps, bounds, value: str = "value",
+                        count: str = "n") -> DataFrame:
+    """``typical_engine`` from displacement counts keyed by canonical ids."""
+    per_value = counts.groupBy(*ENGINE_GROUP_IDS, value).agg(F.sum(count).alias("__n"))
+    modes = mode_from_counts(per_value, value, "__n", ENGINE_GROUP_IDS, "typical_engine", "n_rows")
+    cids = [f"canonical_{k}" for k in ENGINE_GROUP_IDS]
+    renamed = modes.select(*[F.col(k).alias(c) for k, c in zip(ENGINE_GROUP_IDS, cids)],
+                           "typical_engine", "n_rows")
+    return with_canonical_names(renamed, cids, maps, bounds).select(
+        *ENGINE_GROUP, F.col("typical_engine").cast("int").alias("typical_engine"), "n_rows"
+    )
+
+
+def envelope_from_counts(counts: DataFrame, value: str = "value") -> DataFrame:
+    """``year_envelope`` from a histogram of trusted model years."""
+    return counts.groupBy(*YEAR_GROUP_IDS).agg(
+        F.min(value).cast("int").alias("min_year"), F.max(value).cast("int").alias("max_year")
+    )
+
+
 def impute_doors(facts: DataFrame, rules: DataFrame, modes: DataFrame, col: str = "num_doors",
                  action: str = "doors_action", levels=DOOR_LEVELS, keep: bool = False) -> DataFrame:
     """Force fixed-door classes to their constant and replace null or
@@ -171,13 +258,45 @@ def with_group_names(facts: DataFrame, classes: DataFrame, brands: DataFrame,
     )
 
 
+def named_counts(facts: DataFrame, value: str, classes: DataFrame, brands: DataFrame,
+                 lines: DataFrame, extra: Sequence[str] = (), maps=None) -> DataFrame:
+    """Row counts per (class, brand, line) name group, ``extra`` keys and
+    value (NULL is a value): ``vehicle_class, brand_name, line_name, *extra,
+    value, n``. Rows with an unknown class, brand or line id are left out.
+
+    Facts are grouped by the canonical ids of their names (fixed-width keys,
+    combined map-side); names are attached to the small result."""
+    c, b, l = maps or group_name_maps(classes, brands, lines)
+    cids = [f"canonical_{k}" for k in ENGINE_GROUP_IDS]
+    keyed = (
+        facts.select(*ENGINE_GROUP_IDS, *extra, value)
+        .join(broadcast_if_small(c.drop("vehicle_class"), bound_by=classes), "vehicle_class_id")
+        .join(broadcast_if_small(b.drop("brand_name"), bound_by=brands), "brand_id")
+        .join(broadcast_if_small(l.drop("line_name"), bound_by=lines), "line_id")
+    )
+    counts = keyed.groupBy(*cids, *extra, value).agg(F.count(F.lit(1)).alias("n"))
+    return with_canonical_names(counts, cids, (c, b, l), (classes, brands, lines)).select(
+        *ENGINE_GROUP, *extra, value, "n"
+    )
+
+
+def with_canonical_names(df: DataFrame, cids: Sequence[str], maps, bounds) -> DataFrame:
+    """Attach the class, brand and line spelling for canonical id columns."""
+    out = df
+    for m, cid, name, bound in zip(maps, cids, ENGINE_GROUP, bounds):
+        names = m.where(F.col(cid.replace("canonical_", "")) == F.col(cid)).select(cid, name)
+        out = out.join(broadcast_if_small(names, bound_by=bound), cid)
+    return out
+
+
 def typical_engine(facts: DataFrame, classes: DataFrame, brands: DataFrame, lines: DataFrame,
                    col: str = "engine_displacement_cc", maps=None) -> DataFrame:
     """Most frequent non-null displacement per (class, brand, line) name group,
     all rows voting, the smallest on a tie: ``vehicle_class, brand_name,
     line_name, typical_engine, n_rows``."""
-    named = with_group_names(facts.select(*ENGINE_GROUP_IDS, col), classes, brands, lines, maps=maps)
-    return top_value(named, col, ENGINE_GROUP, "typical_engine", "n_rows")
+    counts = named_counts(facts.where(F.col(col).isNotNull()), col, classes, brands, lines, maps=maps)
+    out = mode_from_counts(counts, col, "n", ENGINE_GROUP, "typical_engine", "n_rows")
+    return out.select(*ENGINE_GROUP, F.col("typical_engine").cast("int").alias("typical_engine"), "n_rows")
 
 
 def adjusted_ranges(typical: DataFrame, ranges: dict = ENGINE_RANGES,

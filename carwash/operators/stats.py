@@ -49,19 +49,17 @@ def envelope(df: DataFrame, col: str, by: Sequence[str], trusted: Column,
 
 def share_in_group(counts: DataFrame, by: Sequence[str], count: str = "n_rows",
                    pct: str = "pct") -> DataFrame:
-    """Add each row's percentage of its group's total count, rounded half up to
-    two decimals from the exact fraction.
+    """Add each histogram row's percentage of its group's total count,
+    rounded half up to two decimals from the exact fraction.
 
-    Group totals come from an aggregate joined back on the group keys rather
-    than a window, so a hot group never has to sit in one partition. Integer
-    arithmetic gives the exact rounding: round(100 n / t, 2) equals
-    floor((20000 n + t) / (2 t)) / 100 for non-negative n.
+    ``counts`` is a histogram (one row per group and value), so the window
+    that sums a group holds that group's distinct values, never its fact
+    rows. Integer arithmetic gives the exact rounding: round(100 n / t, 2)
+    equals floor((20000 n + t) / (2 t)) / 100 for non-negative n.
     """
-    totals = counts.groupBy(*by).agg(F.sum(count).alias("__total"))
-    totals = totals.select(*[F.col(k).alias(f"__by_{k}") for k in by], "__total")
-    joined = counts.join(totals, [F.col(k).eqNullSafe(F.col(f"__by_{k}")) for k in by], "inner")
-    joined = joined.select(*counts.columns, "__total")
+    from pyspark.sql import Window
+
+    t = F.sum(count).over(Window.partitionBy(*by)).cast("long")
     n = F.col(count).cast("long")
-    t = F.col("__total").cast("long")
     exact = F.floor((n * 20000 + t) / (t * 2)).cast("double") / 100.0
-    return joined.withColumn(pct, exact).drop("__total")
+    return counts.withColumn(pct, exact)

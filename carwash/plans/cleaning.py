@@ -20,17 +20,21 @@ from pyspark.sql import functions as F
 from carwash.functions.rules import class_rules
 from carwash.functions.text import normalize_identifier
 from carwash.operators.repair import (
+    STAT_DOORS,
+    STAT_ENGINE,
+    STAT_YEAR,
     adjusted_ranges,
-    door_mode_levels,
+    cleaning_histogram,
+    door_modes_from_counts,
     doors_invalid,
     engine_invalid,
     engine_ranges_by_id,
+    envelope_from_counts,
     group_name_maps,
     impute_doors,
     repair_to_typical,
     repair_year,
-    typical_engine,
-    year_envelope,
+    typical_from_counts,
     year_suspect,
 )
 from carwash.schema import VEHICLE_COLUMNS
@@ -58,15 +62,20 @@ class CleaningStats:
 def learn(facts: DataFrame, classes: DataFrame, brands: DataFrame, lines: DataFrame,
           pinned: bool = True) -> CleaningStats:
     """Learn the door modes, displacement ranges and year envelopes from
-    ``facts``. Each is one column-pruned aggregate over the facts; when
-    ``pinned`` they are written to the checkpoint folder so the apply pass
-    reads small tables, never the facts again."""
+    ``facts`` in one column-pruned pass: a single tagged histogram feeds all
+    three. When ``pinned`` the histogram and the statistics are written to
+    the shared folder, so the apply pass reads small tables and the facts
+    are scanned twice in all (learn, apply)."""
     rules = class_rules(classes)
     maps = group_name_maps(classes, brands, lines)
-    modes = door_mode_levels(facts, rules)
-    typical = typical_engine(facts, classes, brands, lines, maps=maps)
+    hist = cleaning_histogram(facts, rules, maps, classes, brands, lines)
+    if pinned:
+        hist = pin(hist)
+    stat = F.col("stat")
+    modes = door_modes_from_counts(hist.where(stat == STAT_DOORS), "value", "n")
+    typical = typical_from_counts(hist.where(stat == STAT_ENGINE), maps, (classes, brands, lines))
     ranges = engine_ranges_by_id(adjusted_ranges(typical), classes, brands, lines, maps=maps)
-    env = year_envelope(facts, classes)
+    env = envelope_from_counts(hist.where(stat == STAT_YEAR))
     if pinned:
         modes, ranges, env = pin(modes), pin(ranges), pin(env)
     return CleaningStats(rules, modes, ranges, env)

@@ -21,7 +21,7 @@ from carwash.operators.profile import (
     ranges_by_label,
     value_share as value_share_of,
 )
-from carwash.operators.repair import ENGINE_GROUP, ENGINE_GROUP_IDS, with_group_names
+from carwash.operators.repair import ENGINE_GROUP, ENGINE_GROUP_IDS, named_counts, with_group_names
 from carwash.schema import VEHICLE_COLUMNS
 from carwash.session import broadcast_if_small, job_dir, pin
 from carwash.sources.registry import Registry
@@ -89,9 +89,8 @@ def value_share(spark: SparkSession, data_dir: str) -> DataFrame:
     its (class, brand, line) name group, sorted by group then count
     descending."""
     reg = Registry(spark, data_dir)
-    named = with_group_names(reg.vehicles.select(*ENGINE_GROUP_IDS, CC), reg.vehicle_classes,
-                             reg.brands, reg.lines_name)
-    return value_share_of(named, CC, ENGINE_GROUP)
+    counts = named_counts(reg.vehicles, CC, reg.vehicle_classes, reg.brands, reg.lines_name)
+    return value_share_of(counts, CC, ENGINE_GROUP, counted="n")
 
 
 def registry_profile_measures() -> dict:
