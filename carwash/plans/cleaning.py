@@ -63,9 +63,9 @@ def learn(facts: DataFrame, classes: DataFrame, brands: DataFrame, lines: DataFr
           pinned: bool = True) -> CleaningStats:
     """Learn the door modes, displacement ranges and year envelopes from
     ``facts`` in one column-pruned pass: a single tagged histogram feeds all
-    three. When ``pinned`` the histogram and the statistics are written to
-    the shared folder, so the apply pass reads small tables and the facts
-    are scanned twice in all (learn, apply)."""
+    three. When ``pinned`` the histogram is written to the shared folder, so
+    the statistics derived from it are small aggregates of a small table and
+    the facts are scanned twice in all (learn, apply)."""
     rules = class_rules(classes)
     maps = group_name_maps(classes, brands, lines)
     hist = cleaning_histogram(facts, rules, maps, classes, brands, lines)
@@ -76,8 +76,6 @@ def learn(facts: DataFrame, classes: DataFrame, brands: DataFrame, lines: DataFr
     typical = typical_from_counts(hist.where(stat == STAT_ENGINE), maps, (classes, brands, lines))
     ranges = engine_ranges_by_id(adjusted_ranges(typical), classes, brands, lines, maps=maps)
     env = envelope_from_counts(hist.where(stat == STAT_YEAR))
-    if pinned:
-        modes, ranges, env = pin(modes), pin(ranges), pin(env)
     return CleaningStats(rules, modes, ranges, env)
 
 
