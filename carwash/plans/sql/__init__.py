@@ -2,17 +2,17 @@
 over views named after the registry tables. Tests compare each job with its
 SQL on the same tables.
 
-A file whose first line is ``-- @cleaning_audit`` continues the common table
-expressions of ``cleaning_audit.sql``, the audited cleaning pass that several
-reports share.
+A file whose first line is ``-- @<fragment>`` continues the common table
+expressions of ``<fragment>.sql``: ``cleaning_audit`` (the audited cleaning
+pass several reports share) or ``feed_parsed`` (the parsed feed lines).
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-INCLUDE = "-- @cleaning_audit"
-FRAGMENTS = {"cleaning_audit"}
+INCLUDE = "-- @"
+FRAGMENTS = {"cleaning_audit", "feed_parsed"}
 
 
 def _read(name: str) -> str:
@@ -22,7 +22,11 @@ def _read(name: str) -> str:
 def sql_text(name: str) -> str:
     text = _read(name)
     if text.startswith(INCLUDE):
-        text = _read("cleaning_audit") + text[len(INCLUDE):]
+        first, rest = text.split("\n", 1)
+        fragment = first[len(INCLUDE):].strip()
+        if fragment not in FRAGMENTS:
+            raise ValueError(f"unknown SQL fragment {fragment!r} in {name}.sql")
+        text = _read(fragment) + "\n" + rest
     return text
 
 

@@ -4,6 +4,7 @@ regular tables and on the odd ones (nulls, repeated rows, repeated keys)."""
 import pytest
 
 from carwash.plans import loading, profiling, reporting, repairs, statistics, validation
+from carwash.streaming import feed_stream
 from carwash.plans.sql import available, sql_text
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -24,7 +25,11 @@ JOBS = {
     **{n: getattr(validation, n) for n in (
         "check_primary_key", "check_not_null", "check_max_length", "fk_orphans", "orphan_summary",
         "lookup_fk_orphans", "filter_long_plates", "brand_line_mismatch", "dedupe_vehicles",
-        "plate_collisions", "canonical_lookup_ids")},
+        "plate_collisions", "canonical_lookup_ids", "validate_registry")},
+    **{n: getattr(loading, n) for n in (
+        "parse_vehicle_feed", "feed_file_summary", "feed_key_conflicts", "load_vehicle_feed")},
+    **{n: getattr(feed_stream, n) for n in (
+        "stream_feed_quarantine", "stream_orphan_alerts", "stream_quality_counts")},
 }
 
 NAMES = [n for n in available() if n in JOBS]
