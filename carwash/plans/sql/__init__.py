@@ -2,9 +2,12 @@
 over views named after the registry tables. Tests compare each job with its
 SQL on the same tables.
 
-A file whose first line is ``-- @<fragment>`` continues the common table
-expressions of ``<fragment>.sql``: ``cleaning_audit`` (the audited cleaning
-pass several reports share) or ``feed_parsed`` (the parsed feed lines).
+A file whose first line is ``-- @<fragment> ...`` continues the common
+table expressions of those fragments, chained in order after one ``WITH``:
+``feed_parsed`` (the parsed feed lines), ``registry_rows``,
+``feed_rows_registry_stats`` or ``feed_rows_joint_stats`` (which rows
+cleaning learns from and which it cleans), and ``cleaning_audit`` (the
+audited cleaning pass several reports share).
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from __future__ import annotations
 from importlib import resources
 
 INCLUDE = "-- @"
-FRAGMENTS = {"cleaning_audit", "feed_parsed"}
+FRAGMENTS = {"feed_parsed", "registry_rows", "feed_rows_registry_stats", "feed_rows_joint_stats",
+             "cleaning_audit"}
 
 
 def _read(name: str) -> str:
@@ -23,10 +27,12 @@ def sql_text(name: str) -> str:
     text = _read(name)
     if text.startswith(INCLUDE):
         first, rest = text.split("\n", 1)
-        fragment = first[len(INCLUDE):].strip()
-        if fragment not in FRAGMENTS:
-            raise ValueError(f"unknown SQL fragment {fragment!r} in {name}.sql")
-        text = _read(fragment) + "\n" + rest
+        fragments = first[len(INCLUDE):].split()
+        unknown = [f for f in fragments if f not in FRAGMENTS]
+        if unknown:
+            raise ValueError(f"unknown SQL fragments {unknown} in {name}.sql")
+        ctes = ",\n".join(_read(f).strip().rstrip(",") for f in fragments)
+        text = "WITH\n" + ctes + "\n" + rest
     return text
 
 

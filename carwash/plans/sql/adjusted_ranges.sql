@@ -1,2 +1,2 @@
--- @cleaning_audit
+-- @registry_rows cleaning_audit
 SELECT vehicle_class, brand_name, line_name, min_cc, max_cc, typical_engine FROM adjusted

@@ -1,0 +1,2 @@
+-- @feed_parsed feed_rows_joint_stats cleaning_audit
+SELECT feed_file, line_no, vehicle_id, brand_id, line_id, version_id, vehicle_class_id, body_type_id, registration_date, plate_number, vehicle_status_id, service_mode_id, city_id, model_year, engine_displacement_cc, num_doors FROM flagged

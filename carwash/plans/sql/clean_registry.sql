@@ -1,4 +1,4 @@
--- @cleaning_audit
+-- @registry_rows cleaning_audit
 SELECT vehicle_id, brand_id, line_id, version_id, vehicle_class_id, body_type_id, registration_date,
        plate_number, vehicle_status_id, service_mode_id, city_id, model_year, engine_displacement_cc, num_doors
 FROM flagged

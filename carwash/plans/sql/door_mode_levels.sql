@@ -1,4 +1,4 @@
--- @cleaning_audit
+-- @registry_rows cleaning_audit
 , l1 AS (
   SELECT brand_id, line_id, version_id, body_type_id, num_doors, count(*) AS n,
          row_number() OVER (PARTITION BY brand_id, line_id, version_id, body_type_id ORDER BY count(*) DESC, num_doors) AS rn

@@ -1,7 +1,6 @@
 -- Feed data lines parsed as CTEs ending in `parsed`: feed_file, line_no,
 -- line, the 14 typed registry columns (NULL when malformed) and reason
 -- (NULL when well-formed, else the first failed check).
-WITH
 feed_text AS (
   SELECT feed_file, line_no, line, regexp_replace(line, '\r$', '') AS t
   FROM vehicle_feed WHERE line_no > 1),

@@ -1,0 +1,7 @@
+-- Cleaning learns from the registry plus the rows of accepted feed files and
+-- cleans those new rows.
+new_rows AS (
+  SELECT feed_file, line_no, vehicle_id, brand_id, line_id, version_id, vehicle_class_id, body_type_id, registration_date, plate_number, vehicle_status_id, service_mode_id, city_id, model_year, engine_displacement_cc, num_doors FROM parsed
+  WHERE feed_file NOT IN (SELECT feed_file FROM parsed WHERE reason IS NOT NULL)),
+stat_rows AS (SELECT vehicle_id, brand_id, line_id, version_id, vehicle_class_id, body_type_id, registration_date, plate_number, vehicle_status_id, service_mode_id, city_id, model_year, engine_displacement_cc, num_doors FROM vehicles UNION ALL SELECT vehicle_id, brand_id, line_id, version_id, vehicle_class_id, body_type_id, registration_date, plate_number, vehicle_status_id, service_mode_id, city_id, model_year, engine_displacement_cc, num_doors FROM new_rows),
+clean_rows AS (SELECT * FROM new_rows)

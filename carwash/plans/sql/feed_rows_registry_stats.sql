@@ -1,0 +1,3 @@
+-- Cleaning learns from the registry alone and cleans the well-formed feed lines.
+stat_rows AS (SELECT * FROM vehicles),
+clean_rows AS (SELECT feed_file, line_no, vehicle_id, brand_id, line_id, version_id, vehicle_class_id, body_type_id, registration_date, plate_number, vehicle_status_id, service_mode_id, city_id, model_year, engine_displacement_cc, num_doors FROM parsed WHERE reason IS NULL)

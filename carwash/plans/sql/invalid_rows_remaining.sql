@@ -1,4 +1,4 @@
--- @cleaning_audit
+-- @registry_rows cleaning_audit
 SELECT vehicle_id, 'num_doors' AS column_name, num_doors AS value FROM flagged WHERE num_doors_invalid_after
 UNION ALL
 SELECT vehicle_id, 'engine_displacement_cc', engine_displacement_cc FROM flagged WHERE engine_displacement_cc_invalid_after

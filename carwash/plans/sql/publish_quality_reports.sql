@@ -1,4 +1,4 @@
--- @cleaning_audit
+-- @registry_rows cleaning_audit
 , counts AS (
   SELECT 'num_doors' AS column_name, count(*) AS n_rows,
          count(*) FILTER (WHERE num_doors_invalid_before) AS n_invalid_before,

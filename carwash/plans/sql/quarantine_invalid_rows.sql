@@ -1,4 +1,4 @@
--- @cleaning_audit
+-- @registry_rows cleaning_audit
 , withr AS (
   SELECT *, list_sort(list_filter([
       CASE WHEN engine_displacement_cc_invalid_after THEN 'engine_displacement_cc' END,

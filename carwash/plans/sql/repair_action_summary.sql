@@ -1,4 +1,4 @@
--- @cleaning_audit
+-- @registry_rows cleaning_audit
 , acts AS (
   SELECT 'num_doors' AS column_name, doors_action AS action, num_doors IS DISTINCT FROM raw_num_doors AS changed FROM flagged
   UNION ALL SELECT 'engine_displacement_cc', engine_action,

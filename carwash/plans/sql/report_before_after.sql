@@ -1,4 +1,4 @@
--- @cleaning_audit
+-- @registry_rows cleaning_audit
 , sides AS (
   SELECT 'num_doors' AS column_name, raw_num_doors AS value, 1 AS b, 0 AS a FROM flagged
   UNION ALL SELECT 'num_doors', num_doors, 0, 1 FROM flagged

@@ -1,2 +1,2 @@
--- @cleaning_audit
+-- @registry_rows cleaning_audit
 SELECT vehicle_class, brand_name, line_name, typical_engine, n_rows FROM typical

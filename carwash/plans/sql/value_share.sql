@@ -1,4 +1,4 @@
--- @cleaning_audit
+-- @registry_rows cleaning_audit
 , counts AS (
   SELECT c.vehicle_class, b.brand_name, l.line_name, v.engine_displacement_cc, count(*) AS num_records
   FROM vehicles v

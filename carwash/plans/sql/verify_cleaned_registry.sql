@@ -1,4 +1,4 @@
--- @cleaning_audit
+-- @registry_rows cleaning_audit
 SELECT c.vehicle_class, count(*) AS n_rows, min(f.num_doors) AS min_doors, max(f.num_doors) AS max_doors,
        CAST(min(strlen(f.plate_number)) AS INTEGER) AS min_plate_bytes,
        CAST(max(strlen(f.plate_number)) AS INTEGER) AS max_plate_bytes

@@ -27,9 +27,11 @@ JOBS = {
         "lookup_fk_orphans", "filter_long_plates", "brand_line_mismatch", "dedupe_vehicles",
         "plate_collisions", "canonical_lookup_ids", "validate_registry")},
     **{n: getattr(loading, n) for n in (
-        "parse_vehicle_feed", "feed_file_summary", "feed_key_conflicts", "load_vehicle_feed")},
+        "parse_vehicle_feed", "feed_file_summary", "feed_key_conflicts", "load_vehicle_feed",
+        "clean_new_registrations")},
     **{n: getattr(feed_stream, n) for n in (
-        "stream_feed_quarantine", "stream_orphan_alerts", "stream_quality_counts")},
+        "stream_feed_quarantine", "stream_orphan_alerts", "stream_quality_counts",
+        "stream_clean_registrations")},
 }
 
 NAMES = [n for n in available() if n in JOBS]
