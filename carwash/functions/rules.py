@@ -78,3 +78,19 @@ def class_rules(classes: DataFrame, id_col: str = "vehicle_class_id",
             category_value(F.col("class_key"), ENGINE_NARROWING, lambda r: r[1]).cast("int").alias("narrow_high"),
         )
     )
+
+
+def floor_div(a: Column, b: Column) -> Column:
+    """Exact floor of a / b for integers a and b > 0: a - pmod(a, b) is an
+    exact multiple of b, so the decimal quotient is exact."""
+    return ((a - F.pmod(a, b)).cast("decimal(38,0)") / b.cast("decimal(38,0)")).cast("long")
+
+
+def round_half_up(numerator: Column, denominator: Column, scale: int = 2) -> Column:
+    """numerator / denominator rounded half up to ``scale`` decimals from the
+    exact fraction (integer arithmetic), as a double; NULL when the
+    denominator is not positive."""
+    n, d = numerator.cast("long"), denominator.cast("long")
+    unit = 10 ** scale
+    q = floor_div(n * (2 * unit) + d, d * 2)
+    return F.when(d > 0, q.cast("long").cast("double") / float(unit))

@@ -25,7 +25,7 @@ from carwash.functions.rules import (
     in_rule,
 )
 from carwash.operators.lookups import canonical_names, union_all
-from carwash.operators.stats import envelope, mode_from_counts, top_value
+from carwash.operators.stats import envelope, mode_from_counts
 from carwash.session import broadcast_if_small
 
 # Fallback groupings for door imputation, tried in turn. The class is not part

@@ -54,12 +54,11 @@ def share_in_group(counts: DataFrame, by: Sequence[str], count: str = "n_rows",
 
     ``counts`` is a histogram (one row per group and value), so the window
     that sums a group holds that group's distinct values, never its fact
-    rows. Integer arithmetic gives the exact rounding: round(100 n / t, 2)
-    equals floor((20000 n + t) / (2 t)) / 100 for non-negative n.
+    rows. The rounding is exact integer arithmetic.
     """
     from pyspark.sql import Window
 
-    t = F.sum(count).over(Window.partitionBy(*by)).cast("long")
-    n = F.col(count).cast("long")
-    exact = F.floor((n * 20000 + t) / (t * 2)).cast("double") / 100.0
-    return counts.withColumn(pct, exact)
+    from carwash.functions.rules import round_half_up
+
+    total = F.sum(count).over(Window.partitionBy(*by))
+    return counts.withColumn(pct, round_half_up(F.col(count) * 100, total))

@@ -129,3 +129,28 @@ def clean_new_registrations(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_D
     (cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed_file").parquet(f"{out_dir}/vehicles_clean"))
     return spark.read.parquet(f"{out_dir}/vehicles_clean").select(*feed_parser.PARSED_COLUMNS)
+
+
+def late_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file: well-formed rows, the file's month (the latest
+    registration month among its rows), rows registered in an earlier month,
+    and the largest delay in months, to find offices that batch
+    registrations late."""
+    rows = feed_parser.well_formed(Registry(spark, data_dir).vehicle_feed)
+    month = F.trunc("registration_date", "month")
+    per_month = rows.groupBy("feed_file", month.alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    per_file = per_month.groupBy("feed_file").agg(
+        F.max("month").alias("file_month"),
+        F.min("month").alias("__first"),
+        F.sum("n").cast("long").alias("n_rows"),
+    )
+    late = per_month.join(per_file.select("feed_file", "file_month"), "feed_file").where(
+        F.col("month") < F.col("file_month")
+    ).groupBy("feed_file").agg(F.sum("n").cast("long").alias("n_late"))
+    return per_file.join(late, "feed_file", "left").select(
+        "feed_file",
+        "n_rows",
+        "file_month",
+        F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late"),
+        F.months_between("file_month", "__first").cast("int").alias("max_months_late"),
+    )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carwash.functions.rules import round_half_up
 from carwash.operators.lookups import union_all
 from carwash.plans import cleaning
 from carwash.plans.cleaning import ACTIONS, SNAPSHOT_DATE
@@ -32,8 +33,7 @@ def audited(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE) -> DataFram
 def _pct(num, den) -> F.Column:
     """100 x num / den rounded half up to 2 decimals from the exact fraction
     (integer arithmetic); NULL when den is 0."""
-    n, d = F.col(num).cast("long"), F.col(den).cast("long")
-    return F.when(d > 0, F.floor((n * 20000 + d) / (d * 2)).cast("double") / 100.0)
+    return round_half_up(F.col(num) * 100, F.col(den))
 
 
 def before_after(audit: DataFrame) -> DataFrame:
@@ -227,3 +227,67 @@ def verify_cleaned_registry(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_D
         "min_plate_bytes": ("min", plate),
         "max_plate_bytes": ("max", plate),
     })
+
+
+def registrations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry rows per registration month and class name, for the fleet
+    growth dashboard: ``month`` (first day), ``vehicle_class`` (NULL for an
+    unknown class id), ``n_rows``.
+
+    Cleaning changes neither dates nor class ids, so the counts hold for the
+    raw and the cleaned registry alike. Facts are counted per month and class
+    id first; names are attached to that small result."""
+    reg = Registry(spark, data_dir)
+    per_id = reg.vehicles.groupBy(
+        F.trunc("registration_date", "month").alias("month"), "vehicle_class_id"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    names = (reg.vehicle_classes.select("vehicle_class_id", "vehicle_class")
+             .where(F.col("vehicle_class_id").isNotNull()).dropDuplicates(["vehicle_class_id"]))
+    named = per_id.join(broadcast_if_small(names, bound_by=reg.vehicle_classes), "vehicle_class_id", "left")
+    return named.groupBy("month", "vehicle_class").agg(F.sum("n").cast("long").alias("n_rows"))
+
+
+# Age in years above which a vehicle counts as old in the fleet profile.
+OLD_AGE_YEARS = 10
+
+
+def fleet_age(df: DataFrame, reg: Registry, as_of=SNAPSHOT_DATE, old_age: int = OLD_AGE_YEARS) -> DataFrame:
+    """Age of a (cleaned) fleet per class and city name: rows, rows with a
+    model year, mean age in years (reference year minus model year), rows
+    older than ``old_age`` and their percentage of the rows with a year."""
+    import datetime as dt
+
+    ref = (dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of).year
+    age = F.lit(ref) - F.col("model_year")
+    per_id = df.groupBy("vehicle_class_id", "city_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("model_year").alias("n_with_year"),
+        F.sum(age).alias("__age_sum"),
+        F.count_if(age > old_age).alias("n_old"),
+    )
+    classes = (reg.vehicle_classes.select("vehicle_class_id", "vehicle_class")
+               .where(F.col("vehicle_class_id").isNotNull()).dropDuplicates(["vehicle_class_id"]))
+    cities = (reg.cities.select("city_id", "city_name")
+              .where(F.col("city_id").isNotNull()).dropDuplicates(["city_id"]))
+    named = (per_id.join(broadcast_if_small(classes, bound_by=reg.vehicle_classes), "vehicle_class_id", "left")
+             .join(broadcast_if_small(cities, bound_by=reg.cities), "city_id", "left"))
+    out = named.groupBy("vehicle_class", "city_name").agg(
+        F.sum("n_rows").cast("long").alias("n_rows"),
+        F.sum("n_with_year").cast("long").alias("n_with_year"),
+        F.sum("__age_sum").alias("__age_sum"),
+        F.sum("n_old").cast("long").alias("n_old"),
+    )
+    return out.select(
+        "vehicle_class", "city_name", "n_rows", "n_with_year",
+        round_half_up(F.col("__age_sum"), F.col("n_with_year")).alias("mean_age"),
+        "n_old",
+        _pct("n_old", "n_with_year").alias("pct_old"),
+    )
+
+
+def fleet_age_profile(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE) -> DataFrame:
+    """Age profile of the cleaned registry per class and city, for the fleet
+    dashboard; model years are the repaired ones."""
+    reg = Registry(spark, data_dir)
+    cleaned = cleaning.clean(reg.vehicles, reg.vehicle_classes, reg.brands, reg.lines_name, as_of)
+    return fleet_age(cleaned, reg, as_of)

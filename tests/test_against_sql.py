@@ -21,14 +21,15 @@ JOBS = {
         "force_constant", "reconcile_counts", "table_copy")},
     **{n: getattr(reporting, n) for n in (
         "report_quality_impact", "publish_quality_reports", "report_before_after", "repair_action_summary",
-        "invalid_rows_remaining", "quarantine_invalid_rows", "report_breakdown", "verify_cleaned_registry")},
+        "invalid_rows_remaining", "quarantine_invalid_rows", "report_breakdown", "verify_cleaned_registry",
+        "registrations_by_month", "fleet_age_profile")},
     **{n: getattr(validation, n) for n in (
         "check_primary_key", "check_not_null", "check_max_length", "fk_orphans", "orphan_summary",
         "lookup_fk_orphans", "filter_long_plates", "brand_line_mismatch", "dedupe_vehicles",
         "plate_collisions", "canonical_lookup_ids", "validate_registry")},
     **{n: getattr(loading, n) for n in (
         "parse_vehicle_feed", "feed_file_summary", "feed_key_conflicts", "load_vehicle_feed",
-        "clean_new_registrations")},
+        "clean_new_registrations", "late_registrations")},
     **{n: getattr(feed_stream, n) for n in (
         "stream_feed_quarantine", "stream_orphan_alerts", "stream_quality_counts",
         "stream_clean_registrations")},

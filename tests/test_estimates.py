@@ -2,8 +2,6 @@
 against the fallback modes on held-out rows, repeated cleaning to a
 fixpoint, and anomaly scores."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from carwash.functions.rules import class_rules, in_rule
@@ -113,4 +111,3 @@ def test_anomaly_scores_put_majority_values_at_zero_and_outliers_high(spark, sf0
     assert outliers.agg(F.min("anomaly_score")).first()[0] > 3
     reg_rows = Registry(spark, sf001).vehicles.where(F.col("engine_displacement_cc").isNotNull())
     assert scores.count() <= reg_rows.count()
-    assert os.environ["TEST_DATA_DIR"]

@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from carwash.plans.loading import append_feed
 from carwash.schema import VEHICLES
@@ -97,4 +96,3 @@ def test_csv_load_keeps_strings_and_fails_whole_on_bad_rows(spark):
     with pytest.raises(Exception):
         load_csv(spark, text, VEHICLES, f"{db}.vehicles")
     assert spark.read.table(f"{db}.vehicles").count() == 2
-    assert F is not None

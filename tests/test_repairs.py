@@ -3,8 +3,6 @@ model-year repairs, ties, bounds, NULLs and orphans."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from carwash.functions.rules import class_rules
 from carwash.functions.text import normalize_identifier
 from carwash.operators.repair import (
@@ -246,4 +244,3 @@ def test_clean_plan_has_no_python_udf_or_cartesian_product(spark):
     plan = cleaning.clean(facts, c, b, l)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert F is not None
