@@ -79,21 +79,42 @@ def accepted_rows(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejected
 
 
+def loaded_files(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    """The ledger of files already appended under ``target_dir``, if any."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(f"{target_dir}/loaded_files")
+    except AnalysisException:
+        return None
+
+
 def append_feed(feed: DataFrame, target_dir: str) -> DataFrame:
-    """Append the accepted files of ``feed`` under ``target_dir`` and record
-    the rejected ones.
-
-    Rows land in ``appended``, partitioned by ``feed_file`` and written with
-    dynamic partition overwrite: loading a file again replaces its own
-    partition, so a restart after a stop, or a second load of the same feed,
-    never holds a file twice. Rejected files go to ``rejected_files`` with
-    their reason. Returns the appended rows."""
+    """Append the accepted files of ``feed`` under ``target_dir``, record the
+    rejected ones, and remember the loaded ones.
+
+    Files listed in the ``loaded_files`` ledger are skipped. Rows land in
+    ``appended``, partitioned by ``feed_file`` and written with dynamic
+    partition overwrite; the ledger is written after them. A stop between the
+    two leaves a file unlisted, and loading it again replaces its own
+    partition, so a file is never held twice. Rejected files go to
+    ``rejected_files`` with their reason. Returns all appended rows."""
     spark = feed.sparkSession
+    done = loaded_files(spark, target_dir)
+    if done is not None:
+        feed = feed.join(done.select("feed_file"), "feed_file", "left_anti")
     rows, rejected = accepted_rows(feed)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed_file").parquet(f"{target_dir}/appended"))
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed_file").parquet(f"{target_dir}/rejected_files"))
+    appended = spark.read.parquet(f"{target_dir}/appended")
+    newly = rows.select("feed_file").distinct()
+    ledger = appended.join(newly, "feed_file", "left_semi").groupBy("feed_file").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.current_timestamp().alias("loaded_at")
+    )
+    (ledger.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("feed_file").parquet(f"{target_dir}/loaded_files"))
     return spark.read.parquet(f"{target_dir}/appended")
 
 

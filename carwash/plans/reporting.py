@@ -192,11 +192,13 @@ def publish_quality_reports(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_D
                             out_dir: str | None = None) -> DataFrame:
     """Clean the registry once, then build and write the three dashboard
     tables (``report_before_after``, ``report_quality_impact``,
-    ``report_breakdown``) from the written audit. Returns the quality impact
-    table."""
+    ``report_breakdown``) from the written audit, which keeps only the
+    columns the three reports read. Returns the quality impact table."""
     out_dir = out_dir or job_dir(spark, "publish_quality_reports")
     reg = Registry(spark, data_dir)
-    audited(spark, data_dir, as_of).write.mode("overwrite").parquet(f"{out_dir}/audit")
+    needed = [*[d[1] for d in BREAKDOWN], *CHECKED, *[f"raw_{c}" for c in CHECKED],
+              *[f"{c}_invalid_{w}" for c in CHECKED for w in ("before", "after")]]
+    audited(spark, data_dir, as_of).select(*needed).write.mode("overwrite").parquet(f"{out_dir}/audit")
     audit = spark.read.parquet(f"{out_dir}/audit")
     before_after(audit).write.mode("overwrite").parquet(f"{out_dir}/report_before_after")
     quality_impact(audit).write.mode("overwrite").parquet(f"{out_dir}/report_quality_impact")
@@ -215,7 +217,9 @@ def verify_cleaned_registry(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_D
 
     out_dir = out_dir or job_dir(spark, "verify_cleaned_registry")
     reg = Registry(spark, data_dir)
-    audited(spark, data_dir, as_of).write.mode("overwrite").parquet(f"{out_dir}/audit")
+    needed = ["vehicle_class_id", "registration_date", "plate_number", *CHECKED,
+              *[f"{c}_invalid_{w}" for c in CHECKED for w in ("before", "after")]]
+    audited(spark, data_dir, as_of).select(*needed).write.mode("overwrite").parquet(f"{out_dir}/audit")
     audit = spark.read.parquet(f"{out_dir}/audit")
     ranges(audit, date_year_measures()).write.mode("overwrite").parquet(f"{out_dir}/global_ranges")
     quality_impact(audit).write.mode("overwrite").parquet(f"{out_dir}/report_quality_impact")

@@ -70,6 +70,12 @@ def test_append_feed_loads_whole_files_once(spark):
     assert [r[0] for r in again.select("feed_file").distinct().collect()] == ["a.csv"]
     rejected = spark.read.parquet(f"{target}/rejected_files").collect()
     assert [r["feed_file"] for r in rejected] == ["b.csv"]
+    ledger = spark.read.parquet(f"{target}/loaded_files").collect()
+    assert [(r["feed_file"], r["n_rows"]) for r in ledger] == [("a.csv", 2)]
+    more = feed_df(spark, {"a.csv": [GOOD, GOOD], "c.csv": [GOOD]})
+    after = append_feed(more, target)
+    got = {r["feed_file"]: r["count"] for r in after.groupBy("feed_file").count().collect()}
+    assert got == {"a.csv": 2, "c.csv": 1}
 
 
 def write_text(path, text):
