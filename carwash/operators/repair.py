@@ -76,8 +76,35 @@ def door_mode_levels(facts: DataFrame, rules: DataFrame, col: str = "num_doors",
     ``n_rows``, the donor rows carrying that value.
     """
     donors = door_donors(facts.select(*LEVEL_KEYS, col), rules, col)
-    hist = donors.groupBy(*LEVEL_KEYS, col).agg(F.count(F.lit(1)).alias("__n"))
-    return door_modes_from_counts(hist, col, "__n", levels)
+    return level_modes(donors, col, levels, LEVEL_KEYS, "mode_doors")
+
+
+def level_modes(rows: DataFrame, col: str, levels, all_keys: Sequence[str], mode_name: str,
+                support: str | None = None) -> DataFrame:
+    """Per level and group, the mode of ``col`` (smaller on a tie) and its
+    count ``n_rows`` (and the group's row count as ``support`` when named).
+
+    One pass: each row gives one entry per level, carrying that level's keys
+    (NULL elsewhere); one aggregate with map-side combining counts all
+    levels' (group, value) pairs at once."""
+    entries = F.array(*[
+        F.struct(F.lit(level).alias("level"),
+                 *[(F.col(k) if k in keys else F.lit(None)).cast("long").alias(k) for k in all_keys],
+                 F.col(col).alias(col))
+        for level, keys in levels
+    ])
+    counts = (
+        rows.select(F.explode(entries).alias("e")).select("e.*")
+        .groupBy("level", *all_keys, col).agg(F.count(F.lit(1)).alias("__n"))
+    )
+    by = ["level", *all_keys]
+    best = F.min_by(F.col(col), F.struct((-F.col("__n")).alias("c"), F.col(col).alias("v")))
+    aggs = [best.alias(mode_name), F.max("__n").alias("n_rows")]
+    if support:
+        aggs.append(F.sum("__n").alias(support))
+    return counts.groupBy(*by).agg(*aggs).select(
+        *by, F.col(mode_name).cast("int").alias(mode_name), "n_rows", *([support] if support else [])
+    )
 
 
 def door_modes_from_counts(hist: DataFrame, value: str, count: str, levels=DOOR_LEVELS) -> DataFrame:

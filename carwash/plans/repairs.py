@@ -20,12 +20,12 @@ from carwash.operators.repair import (
     door_mode_levels,
     engine_ranges_by_id,
     impute_doors as impute_doors_with,
+    level_modes,
     repair_to_typical,
     repair_year,
     typical_engine,
     year_envelope,
 )
-from carwash.operators.stats import mode_from_counts
 from carwash.operators.update import force_constant as force_constant_of
 from carwash.operators.validate import reconcile_counts as reconcile_counts_of
 from carwash.plans import cleaning
@@ -164,29 +164,12 @@ MODEL_KEYS = ("vehicle_class_id", "brand_id", "line_id", "version_id", "body_typ
 
 def train_door_model(donors: DataFrame, levels=MODEL_LEVELS) -> DataFrame:
     """A backoff frequency model of door counts: per level and group, the most
-    frequent value among training rows and the group's support. One
-    histogram over the finest key; every coarser level sums it.
+    frequent value among training rows and the group's support, from one
+    pass over the training rows.
 
     Output: ``level`` (0 = most specific), the five key columns (NULL outside
-    the level), ``mode_doors``, ``support``."""
-    hist = donors.groupBy(*MODEL_KEYS, "num_doors").agg(F.count(F.lit(1)).alias("__n"))
-    parts = []
-    for i, keys in enumerate(levels):
-        counts = hist.groupBy(*keys, "num_doors").agg(F.sum("__n").alias("__n"))
-        modes = mode_from_counts(counts, "num_doors", "__n", keys, "mode_doors", "__top")
-        support = counts.groupBy(*keys).agg(F.sum("__n").alias("support"))
-        parts.append(
-            modes.join(support, list(keys)).select(
-                F.lit(i).alias("level"),
-                *[(F.col(k) if k in keys else F.lit(None).cast("long")).alias(k) for k in MODEL_KEYS],
-                "mode_doors",
-                "support",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    the level), ``mode_doors``, ``n_rows`` and ``support``."""
+    return level_modes(donors, "num_doors", list(enumerate(levels)), MODEL_KEYS, "mode_doors", "support")
 
 
 def predict_doors(rows: DataFrame, model: DataFrame, min_support: int = 3,

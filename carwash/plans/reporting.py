@@ -54,28 +54,24 @@ def before_after(audit: DataFrame) -> DataFrame:
 
 def quality_impact(audit: DataFrame) -> DataFrame:
     """Per checked column: rows, invalid before, corrected (invalid before and
-    valid after), invalid after, and the two percentages. One aggregate."""
-    measures = [F.count(F.lit(1)).alias("n_rows")]
-    for c in CHECKED:
-        b, a = F.col(f"{c}_invalid_before"), F.col(f"{c}_invalid_after")
-        measures += [
-            F.count_if(b).alias(f"{c}__before"),
-            F.count_if(b & ~a).alias(f"{c}__corrected"),
-            F.count_if(a).alias(f"{c}__after"),
-        ]
-    row = audit.agg(*measures)
-    parts = [
-        row.select(
-            F.lit(c).alias("column_name"),
-            F.col("n_rows").cast("long").alias("n_rows"),
-            F.col(f"{c}__before").cast("long").alias("n_invalid_before"),
-            F.col(f"{c}__corrected").cast("long").alias("n_corrected"),
-            F.col(f"{c}__after").cast("long").alias("n_invalid_after"),
-        )
+    valid after), invalid after, and the two percentages. Each row gives one
+    (column, before, after) entry per checked column; one aggregate counts
+    them all."""
+    entries = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_invalid_before").alias("b"),
+                 F.col(f"{c}_invalid_after").alias("a"))
         for c in CHECKED
-    ]
-    return union_all(parts).select(
-        "*",
+    ])
+    e = audit.select(F.explode(entries).alias("e")).select("e.*")
+    counts = e.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if("b").alias("n_invalid_before"),
+        F.count_if(F.col("b") & ~F.col("a")).alias("n_corrected"),
+        F.count_if("a").alias("n_invalid_after"),
+    )
+    return counts.select(
+        "column_name",
+        *[F.col(c).cast("long").alias(c) for c in ("n_rows", "n_invalid_before", "n_corrected", "n_invalid_after")],
         _pct("n_corrected", "n_invalid_before").alias("pct_corrected"),
         _pct("n_invalid_after", "n_rows").alias("pct_invalid_after"),
     )
