@@ -123,14 +123,14 @@ def quality_counts(flags: DataFrame) -> DataFrame:
 
 
 def _learned_stats(spark: SparkSession, reg: Registry, stats_dir: str) -> CleaningStats:
-    """Learn cleaning statistics from the registry once and keep them under
-    ``stats_dir``; a restarted stream reads the same statistics back."""
+    """Learn cleaning statistics from the registry once (one pass over it)
+    and keep them under ``stats_dir``; a restarted stream reads the same
+    statistics back."""
     names = ("door_modes", "engine_ranges", "year_envelope")
     try:
         tables = [spark.read.parquet(f"{stats_dir}/{n}") for n in names]
     except Exception:
-        learned = cleaning.learn(reg.vehicles, reg.vehicle_classes, reg.brands, reg.lines_name,
-                                 pinned=False)
+        learned = cleaning.learn(reg.vehicles, reg.vehicle_classes, reg.brands, reg.lines_name)
         for n in names:
             getattr(learned, n).write.mode("overwrite").parquet(f"{stats_dir}/{n}")
         tables = [spark.read.parquet(f"{stats_dir}/{n}") for n in names]
