@@ -214,7 +214,8 @@ def impute_doors(facts: DataFrame, rules: DataFrame, modes: DataFrame, col: str
     Actions: ``constant`` (or ``valid`` if already equal) for fixed classes;
     ``valid`` inside the class range; ``level_1``..``level_3`` for the level
     that supplied the value; ``unresolved`` when no level has a donor (the
-    value is kept); ``no_rule`` for classes without a rule and unknown ids.
+    value is kept; pass the result to ``require_resolved`` to fail instead);
+    ``no_rule`` for classes without a rule and unknown ids.
     """
     original = facts.columns
     r = rules.select(
@@ -252,6 +253,20 @@ def impute_doors(facts: DataFrame, rules: DataFrame, modes: DataFrame, col: str
     return _finish(j, original, {col: new}, {action: act}, keep)
 
 
+class UnresolvedValues(ValueError):
+    """Raised when a repair left values it could not resolve and the caller
+    asked for that to fail the job."""
+
+
+def require_resolved(df: DataFrame, action: str = "doors_action", label: str = "unresolved") -> DataFrame:
+    """Fail when any row carries ``label`` in ``action`` (a repair found no
+    donor at any level); otherwise return ``df`` unchanged. Runs one bounded
+    action that stops at the first such row."""
+    if df.where(F.col(action) == label).limit(1).count():
+        raise UnresolvedValues(f"rows with {action} = {label!r} remain")
+    return df
+
+
 def doors_invalid(value: Column, low: Column, high: Column, const: Column) -> Column:
     """True when a door count breaks its class rule: a fixed class with another
     value (or NULL), or a ranged class with NULL or a value outside."""

@@ -82,6 +82,24 @@ def test_door_imputation_cases(spark):
         assert (got["num_doors"], got["doors_action"]) == (doors, action), got
 
 
+def test_unresolved_rows_can_fail_the_job(spark):
+    import pytest
+
+    from carwash.operators.repair import UnresolvedValues, require_resolved
+
+    rows = expand(DOOR_CASES)
+    facts = vehicles(spark, [
+        dict(vehicle_class_id=c, brand_id=b, line_id=l, version_id=v, body_type_id=bt, num_doors=d)
+        for (c, b, l, v, bt, d), _, _ in rows
+    ])
+    rules = class_rules(classes_df(spark))
+    out = impute_doors(facts, rules, door_mode_levels(facts, rules))
+    with pytest.raises(UnresolvedValues):
+        require_resolved(out)
+    resolved = out.where("doors_action <> 'unresolved'")
+    assert require_resolved(resolved) is resolved
+
+
 def test_door_levels_sum_histogram_counts(spark):
     """Level 3 counts donors of the class across body types: 5 wins with 3
     votes although no single (class, body) mode of modes would give it."""
