@@ -76,9 +76,31 @@ def learn(facts: DataFrame, classes: DataFrame, brands: DataFrame, lines: DataFr
     typical = typical_from_counts(hist.where(stat == STAT_ENGINE), maps, (classes, brands, lines))
     ranges = engine_ranges_by_id(adjusted_ranges(typical), classes, brands, lines, maps=maps)
     env = envelope_from_counts(hist.where(stat == STAT_YEAR))
+    if pinned:
+        modes, ranges, env = pin_together(modes, ranges, env)
     return CleaningStats(rules, modes, ranges, env)
 
 
+def pin_together(*tables: DataFrame) -> tuple[DataFrame, ...]:
+    """Write several small tables as one Parquet table (one job) and return
+    each one read back from it. Every column of every table becomes a
+    nullable column of the union, tagged by ``__part``."""
+    fields: dict[str, object] = {}
+    for t in tables:
+        for f in t.schema.fields:
+            fields.setdefault(f.name, f.dataType)
+    parts = [
+        t.select(F.lit(i).alias("__part"),
+                 *[(F.col(n) if n in t.columns else F.lit(None).cast(dt)).alias(n) for n, dt in fields.items()])
+        for i, t in enumerate(tables)
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    stored = pin(union)
+    return tuple(stored.where(F.col("__part") == i).select(*t.columns) for i, t in enumerate(tables))
+
+
 def apply(facts: DataFrame, stats: CleaningStats, as_of=SNAPSHOT_DATE,
           audit: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Apply learned statistics to ``facts`` in one pass.
