@@ -44,10 +44,11 @@ def feed_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed feed lines whose vehicle id is already in the registry
     (``registry``) or on another well-formed feed line (``feed``).
 
+    The feed is parsed once and its keys pinned, since both checks read them.
     Repeats within the feed come from an id count joined back rather than a
     window, so one id on many lines never sits whole in one task."""
     reg = Registry(spark, data_dir)
-    rows = feed_parser.well_formed(reg.vehicle_feed).select("feed_file", "line_no", "vehicle_id")
+    rows = pin(feed_parser.well_formed(reg.vehicle_feed).select("feed_file", "line_no", "vehicle_id"))
     known = reg.vehicles.select("vehicle_id").where(F.col("vehicle_id").isNotNull()).distinct()
     in_registry = rows.join(known, "vehicle_id", "left_semi").select(
         "feed_file", "line_no", "vehicle_id", F.lit("registry").alias("conflict")
@@ -60,10 +61,11 @@ def feed_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_rows(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split parsed feed lines by file: the rows of files whose every data
+    """Split feed lines by file: the parsed rows of files whose every data
     line is well-formed, and one ``(feed_file, n_malformed, reason)`` row per
-    rejected file."""
-    parsed = feed_parser.parse_lines(feed)
+    rejected file. The lines are parsed once and the parse pinned, since
+    both outputs and the per-file verdict read it."""
+    parsed = pin(feed_parser.parse_lines(feed))
     per_file = parsed.groupBy("feed_file").agg(
         F.count_if(F.col("reason").isNotNull()).alias("n_malformed"),
         F.min("reason").alias("first_reason"),
@@ -108,9 +110,7 @@ def append_feed(feed: DataFrame, target_dir: str) -> DataFrame:
      .partitionBy("feed_file").parquet(f"{target_dir}/appended"))
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed_file").parquet(f"{target_dir}/rejected_files"))
-    appended = spark.read.parquet(f"{target_dir}/appended")
-    newly = rows.select("feed_file").distinct()
-    ledger = appended.join(newly, "feed_file", "left_semi").groupBy("feed_file").agg(
+    ledger = rows.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("n_rows"), F.current_timestamp().alias("loaded_at")
     )
     (ledger.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -139,7 +139,7 @@ def clean_new_registrations(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_D
     row twice. Returns ``feed_file, line_no`` and the 14 cleaned columns."""
     out_dir = out_dir or job_dir(spark, "clean_new_registrations")
     reg = Registry(spark, data_dir)
-    new_rows = pin(accepted_rows(reg.vehicle_feed)[0])
+    new_rows = accepted_rows(reg.vehicle_feed)[0]
     old = reg.vehicles.select(
         F.lit(None).cast("string").alias("feed_file"), F.lit(None).cast("int").alias("line_no"),
         *VEHICLE_COLUMNS,
@@ -159,7 +159,7 @@ def late_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     registrations late."""
     rows = feed_parser.well_formed(Registry(spark, data_dir).vehicle_feed)
     month = F.trunc("registration_date", "month")
-    per_month = rows.groupBy("feed_file", month.alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    per_month = pin(rows.groupBy("feed_file", month.alias("month")).agg(F.count(F.lit(1)).alias("n")))
     per_file = per_month.groupBy("feed_file").agg(
         F.max("month").alias("file_month"),
         F.min("month").alias("__first"),
