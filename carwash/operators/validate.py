@@ -82,7 +82,8 @@ def orphans(df: DataFrame, id_col: str, foreign_keys: Mapping[str, tuple[DataFra
         ]
     )
     return (
-        flagged.select(id_col, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+        flagged.select(id_col, F.explode(entries).alias("e"))
+        .where(F.col("e").isNotNull())
         .select(id_col, "e.fk_column", "e.fk_value")
     )
 
@@ -93,10 +94,15 @@ def longer_than(df: DataFrame, col: str, n_bytes: int) -> DataFrame:
 
 
 def reconcile_counts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Row counts of a table and its copy, side by side."""
-    a = before.agg(F.count(F.lit(1)).alias("original_count"))
-    b = after.agg(F.count(F.lit(1)).alias("clean_count"))
-    return a.crossJoin(b)
+    """Row counts of a table and its copy, side by side, from one aggregate
+    over both tables' rows (each tagged with its side)."""
+    sides = before.select(F.lit(1).alias("o"), F.lit(0).alias("c")).unionByName(
+        after.select(F.lit(0).alias("o"), F.lit(1).alias("c"))
+    )
+    return sides.agg(
+        F.coalesce(F.sum("o"), F.lit(0)).cast("long").alias("original_count"),
+        F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("clean_count"),
+    )
 
 
 def count_where(cond: Column) -> Column:

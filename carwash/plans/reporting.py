@@ -122,9 +122,11 @@ def invalid_values(audit: DataFrame) -> DataFrame:
                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("int").alias("value")))
         for c in CHECKED
     ])
-    return audit.select(
-        "vehicle_id", F.explode(F.filter(entries, lambda x: x.isNotNull())).alias("e")
-    ).select("vehicle_id", "e.column_name", "e.value")
+    return (
+        audit.select("vehicle_id", F.explode(entries).alias("e"))
+        .where(F.col("e").isNotNull())
+        .select("vehicle_id", "e.column_name", "e.value")
+    )
 
 
 def reasons(audit: DataFrame) -> F.Column:

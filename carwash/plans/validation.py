@@ -116,7 +116,8 @@ def filter_long_plates(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_report(df: DataFrame, table: str, key: str, widths: dict, foreign_keys: dict) -> DataFrame:
     """All checks of one table as ``table_name, check, column_name,
     n_violations, n_rows``: nulls, widths and foreign keys from one pass,
-    the key check from one aggregate on the key."""
+    the key check (with the row count) from one aggregate on the key; the
+    two are stacked, never joined."""
     flagged = orphan_flags(df, foreign_keys) if foreign_keys else df
     measures = [F.count(F.lit(1)).alias("__rows")]
     entries = []
@@ -129,10 +130,6 @@ def table_report(df: DataFrame, table: str, key: str, widths: dict, foreign_keys
     for c in foreign_keys:
         measures.append(F.count_if(F.col(f"__orphan_{c}")).alias(f"fk_{c}"))
         entries.append(("foreign_key", c, f"fk_{c}"))
-    row = flagged.agg(*measures)
-    pk = duplicate_keys(df.select(key), key).agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("pk"))
-    row = row.crossJoin(pk)
-    entries.insert(0, ("primary_key", key, "pk"))
     stacked = F.explode(
         F.array(
             *[
@@ -142,8 +139,18 @@ def table_report(df: DataFrame, table: str, key: str, widths: dict, foreign_keys
             ]
         )
     )
-    return row.select(F.lit(table).alias("table_name"), stacked.alias("e"), F.col("__rows")).select(
-        "table_name", "e.check", "e.column_name", "e.n_violations",
+    checks = flagged.agg(*measures).select(stacked.alias("e"), F.col("__rows"))
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    keys = per_key.agg(
+        F.sum(F.when((F.col("n") > 1) | F.col(key).isNull(), F.col("n")).otherwise(0)).alias("pk"),
+        F.sum("n").alias("__rows"),
+    ).select(
+        F.struct(F.lit("primary_key").alias("check"), F.lit(key).alias("column_name"),
+                 F.coalesce(F.col("pk"), F.lit(0)).cast("long").alias("n_violations")).alias("e"),
+        F.coalesce(F.col("__rows"), F.lit(0)).alias("__rows"),
+    )
+    return keys.unionByName(checks).select(
+        F.lit(table).alias("table_name"), "e.check", "e.column_name", "e.n_violations",
         F.col("__rows").cast("long").alias("n_rows"),
     )
 
