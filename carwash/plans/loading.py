@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carwash.plans import cleaning
 from carwash.plans.cleaning import SNAPSHOT_DATE
 from carwash.schema import VEHICLE_COLUMNS
-from carwash.session import job_dir, pin
+from carwash.session import MAX_BROADCAST_ROWS, bounded_rows, job_dir, pin
 from carwash.sources import feed as feed_parser
 from carwash.sources.registry import Registry
 
@@ -45,11 +45,22 @@ def feed_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     (``registry``) or on another well-formed feed line (``feed``).
 
     The feed is parsed once and its keys pinned, since both checks read them.
-    Repeats within the feed come from an id count joined back rather than a
-    window, so one id on many lines never sits whole in one task."""
+    When the feed's distinct ids are within the broadcast bound, the registry
+    is checked map-side against them and never shuffled; otherwise both sides
+    are shuffled by id. Repeats within the feed come from an id count joined
+    back rather than a window, so one id on many lines never sits whole in
+    one task."""
     reg = Registry(spark, data_dir)
     rows = pin(feed_parser.well_formed(reg.vehicle_feed).select("feed_file", "line_no", "vehicle_id"))
-    known = reg.vehicles.select("vehicle_id").where(F.col("vehicle_id").isNotNull()).distinct()
+    feed_ids = rows.select("vehicle_id").distinct()
+    registry_ids = reg.vehicles.select("vehicle_id").where(F.col("vehicle_id").isNotNull())
+    if bounded_rows(feed_ids, MAX_BROADCAST_ROWS) <= MAX_BROADCAST_ROWS:
+        # The feed's ids fit in memory: the registry streams past them in a
+        # map-side semi join, and only the ids found are shuffled.
+        known = registry_ids.join(F.broadcast(feed_ids), "vehicle_id", "left_semi").distinct()
+        known = F.broadcast(known)
+    else:
+        known = registry_ids.distinct()
     in_registry = rows.join(known, "vehicle_id", "left_semi").select(
         "feed_file", "line_no", "vehicle_id", F.lit("registry").alias("conflict")
     )
