@@ -21,7 +21,14 @@ from carwash.operators.profile import (
     ranges_by_label,
     value_share as value_share_of,
 )
-from carwash.operators.repair import ENGINE_GROUP, ENGINE_GROUP_IDS, named_counts, with_group_names
+from carwash.operators.repair import (
+    ENGINE_GROUP,
+    ENGINE_GROUP_IDS,
+    group_name_maps,
+    named_counts,
+    with_canonical_names,
+    with_group_names,
+)
 from carwash.schema import VEHICLE_COLUMNS
 from carwash.session import broadcast_if_small, job_dir, pin
 from carwash.sources.registry import Registry
@@ -133,11 +140,18 @@ def approx_displacement_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """A frequent-items sketch's top displacement per (class, brand, line) name
-    group, for quick typical-value previews."""
+    group, for quick typical-value previews. Sketches are kept per canonical
+    id group (fixed-width keys, merged map-side); names are attached to the
+    per-group result."""
     reg = Registry(spark, data_dir)
-    named = with_group_names(reg.vehicles.select(*ENGINE_GROUP_IDS, CC), reg.vehicle_classes,
-                             reg.brands, reg.lines_name)
-    return approx_top_value(named, CC, ENGINE_GROUP)
+    lookups = (reg.vehicle_classes, reg.brands, reg.lines_name)
+    maps = group_name_maps(*lookups)
+    cids = [f"canonical_{k}" for k in ENGINE_GROUP_IDS]
+    keyed = reg.vehicles.select(*ENGINE_GROUP_IDS, CC)
+    for m, key, name, bound in zip(maps, ENGINE_GROUP_IDS, ENGINE_GROUP, lookups):
+        keyed = keyed.join(broadcast_if_small(m.drop(name), bound_by=bound), key)
+    top = approx_top_value(keyed, CC, cids)
+    return with_canonical_names(top, cids, maps, lookups).select(*ENGINE_GROUP, "n_rows", "approx_typical")
 
 
 ANOMALY_GROUP = (*ENGINE_GROUP, "version_id")
