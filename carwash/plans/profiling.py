@@ -27,7 +27,6 @@ from carwash.operators.repair import (
     group_name_maps,
     named_counts,
     with_canonical_names,
-    with_group_names,
 )
 from carwash.schema import VEHICLE_COLUMNS
 from carwash.session import broadcast_if_small, job_dir, pin
@@ -170,8 +169,9 @@ def displacement_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame
     """Score how unusual each displacement is for its class, brand, line (by
     canonical name) and version id.
 
-    From one histogram of (group, value) counts: the group median and median
-    absolute deviation (exact, weighted), and the value's share of the group.
+    From one histogram of (group, value) counts, grouped by the canonical ids
+    of the names and the version: the group median and median absolute
+    deviation (exact, weighted), and the value's share of the group.
     ``robust_z`` is the distance to the median in units of 1.4826 x MAD,
     floored at 5% of the median and at 1 cc so identical groups do not divide
     by zero; ``anomaly_score`` is ``robust_z x (2 - value_share)``, so at equal
@@ -179,30 +179,29 @@ def displacement_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame
     with a known group and a non-null displacement.
     """
     reg = Registry(spark, data_dir)
-    named = with_group_names(
-        reg.vehicles.select("vehicle_id", *ENGINE_GROUP_IDS, "version_id", CC),
-        reg.vehicle_classes, reg.brands, reg.lines_name,
-    ).where(F.col(CC).isNotNull())
-    hist = named.groupBy(*ANOMALY_GROUP, CC).agg(F.count(F.lit(1)).alias("value_rows"))
-    hist = pin(hist)
-    med = _weighted_median(hist, ANOMALY_GROUP, CC, "value_rows", "group_median")
-    dev = hist.join(med, list(ANOMALY_GROUP)).select(
-        *ANOMALY_GROUP, F.abs(F.col(CC) - F.col("group_median")).alias("__dev"), "value_rows"
-    )
-    mad = _weighted_median(dev, ANOMALY_GROUP, "__dev", "value_rows", "group_mad")
-    totals = hist.groupBy(*ANOMALY_GROUP).agg(F.sum("value_rows").alias("group_rows"))
-    stats = (
-        hist.join(totals, list(ANOMALY_GROUP)).join(med, list(ANOMALY_GROUP)).join(mad, list(ANOMALY_GROUP))
+    lookups = (reg.vehicle_classes, reg.brands, reg.lines_name)
+    maps = group_name_maps(*lookups)
+    rows = reg.vehicles.select("vehicle_id", *ENGINE_GROUP_IDS, "version_id", CC).where(F.col(CC).isNotNull())
+    for m, key, bound in zip(maps, ENGINE_GROUP_IDS, lookups):
+        rows = rows.join(broadcast_if_small(m, bound_by=bound), key)
+    group = [f"canonical_{k}" for k in ENGINE_GROUP_IDS] + ["version_id"]
+    hist = pin(rows.groupBy(*group, CC).agg(F.count(F.lit(1)).alias("value_rows")))
+    med = _weighted_median(hist, group, CC, "value_rows", "group_median")
+    dev = hist.join(med, group).select(
+        *group, F.abs(F.col(CC) - F.col("group_median")).alias("__dev"), "value_rows"
     )
+    mad = _weighted_median(dev, group, "__dev", "value_rows", "group_mad")
+    totals = hist.groupBy(*group).agg(F.sum("value_rows").alias("group_rows"))
+    stats = hist.join(totals, group).join(med, group).join(mad, group)
     scale = F.greatest(F.col("group_mad") * 1.4826, F.abs(F.col("group_median")) * 0.05, F.lit(1.0))
     stats = stats.select(
-        *ANOMALY_GROUP, CC, "group_rows", "value_rows",
+        *group, CC, "group_rows", "value_rows",
         (F.col("value_rows") / F.col("group_rows")).alias("value_share"),
         "group_median", "group_mad",
         (F.abs(F.col(CC) - F.col("group_median")) / scale).alias("robust_z"),
     ).withColumn("anomaly_score", F.col("robust_z") * (F.lit(2.0) - F.col("value_share")))
     stats = pin(stats)
-    return named.join(broadcast_if_small(stats), [*ANOMALY_GROUP, CC]).select(
+    return rows.join(broadcast_if_small(stats), [*group, CC]).select(
         "vehicle_id", *ANOMALY_GROUP, CC, "group_rows", "value_rows", "value_share",
         "group_median", "group_mad", "robust_z", "anomaly_score",
     )
