@@ -1,0 +1 @@
+"""Structured Streaming jobs over the registration feed folder."""
