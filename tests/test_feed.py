@@ -102,3 +102,14 @@ def test_csv_load_keeps_strings_and_fails_whole_on_bad_rows(spark):
     with pytest.raises(Exception):
         load_csv(spark, text, VEHICLES, f"{db}.vehicles")
     assert spark.read.table(f"{db}.vehicles").count() == 2
+
+
+def test_cleaning_new_rows_twice_appends_each_row_once(spark, sf0001):
+    from carwash.plans.loading import clean_new_registrations
+
+    out = tempfile.mkdtemp(prefix="carwash-new-")
+    first = clean_new_registrations(spark, sf0001, out_dir=out)
+    n = first.count()
+    again = clean_new_registrations(spark, sf0001, out_dir=out)
+    assert n > 0 and again.count() == n
+    assert again.select("feed_file", "line_no").distinct().count() == n
