@@ -262,3 +262,16 @@ def test_clean_plan_has_no_python_udf_or_cartesian_product(spark):
     plan = cleaning.clean(facts, c, b, l)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_clean_registry_rerun_writes_the_same_rows(spark, sf0001):
+    import tempfile
+
+    from carwash.plans.repairs import clean_registry
+    from carwash.sources.registry import Registry
+
+    out = tempfile.mkdtemp(prefix="carwash-clean-")
+    first = sorted(map(repr, clean_registry(spark, sf0001, out_dir=out).collect()))
+    second = clean_registry(spark, sf0001, out_dir=out)
+    assert sorted(map(repr, second.collect())) == first
+    assert second.count() == Registry(spark, sf0001).vehicles.count()
