@@ -163,7 +163,7 @@ def fingerprint_groups(prints: DataFrame) -> DataFrame:
         a, b = near_links(leaf["fingerprint"].to_numpy().view(np.uint64))
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    links = (
+    links = pin(
         prints.select("fingerprint").mapInArrow(route, "leaf long, fingerprint long")
         .groupBy("leaf").applyInPandas(link, "a long, b long")
     )
