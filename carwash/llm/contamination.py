@@ -8,7 +8,7 @@ fingerprint and every match is extended to both sides; it counts if it reaches
 ``WINDOW`` words. An item with fewer words is a single fingerprint and counts
 as a whole.
 
-A fixed-size bitmap of the items' fingerprints keeps those of the documents
+A Bloom filter of fixed size over the items' fingerprints keeps those of the documents
 that cannot match from leaving their task. Items that share a passage share one
 fingerprint row with the list of their ids, and a document's matches are
 aggregated by document, so a passage held by a third of all documents adds only

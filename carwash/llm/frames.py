@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from carwash.session import pin
 
 BITMAP_WORD = 32768  # bits in one bitmap of Spark's bitmap functions
+_SHIFTS = (0, 17, 34)
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -46,12 +47,20 @@ def derive(df: DataFrame, text: str, fields: Sequence[StructField],
     return df.mapInArrow(run, StructType([df.schema[c] for c in kept] + list(fields)))
 
 
+def filter_bits(values: int, most: int) -> int:
+    """Binary logarithm of the bits for a filter of so many values: at least
+    ten bits for each, but ``2**most`` in all."""
+    return min(most, max(20, (10 * values).bit_length()))
+
+
 def bitmap(df: DataFrame, column: str, bits: int) -> np.ndarray:
-    """A bitmap of ``2**bits`` bits, set at the low bits of each value. Its size
-    is fixed: more values make it pass more, never larger."""
-    at = F.col(column).bitwiseAND(F.lit((1 << bits) - 1)) + 1
+    """A Bloom filter of ``2**bits`` bits (at most ``2**30``) over hashes; three
+    parts of a hash each set a bit. Its size is fixed: more values make it pass
+    more, never larger."""
+    parts = F.explode(F.array(*[F.shiftrightunsigned(column, shift) for shift in _SHIFTS]))
+    at = F.col("at").bitwiseAND(F.lit((1 << bits) - 1)) + 1
     rows = (
-        df.groupBy(F.bitmap_bucket_number(at).alias("part"))
+        df.select(parts.alias("at")).groupBy(F.bitmap_bucket_number(at).alias("part"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
         .collect()
     )
@@ -63,6 +72,9 @@ def bitmap(df: DataFrame, column: str, bits: int) -> np.ndarray:
 
 
 def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes may be among the values of the bitmap."""
-    at = hashes & np.uint64(len(bits) * 8 - 1)
-    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
+    """Which hashes may be among the values of the filter."""
+    found = np.ones(len(hashes), bool)
+    for shift in _SHIFTS:
+        at = (hashes >> np.uint64(shift)) & np.uint64(len(bits) * 8 - 1)
+        found &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
+    return found

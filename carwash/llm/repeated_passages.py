@@ -10,9 +10,10 @@ an anchor. So a window without an anchor that occurs twice is unique. Only the
 other windows are exchanged: aggregated by their words, each finds its first
 place, and a document keeps what is covered by no window but first ones.
 
-Anchors that occur twice are sent to all tasks as a bitmap of fixed size. The
-more there are, the more unique windows pass it and are exchanged for nothing;
-the result is the same. Aggregates combine within a task before rows move, so a
+Anchors that occur twice are sent to all tasks as a Bloom filter of at most
+``2**FILTER_BITS`` bits (128 MB). Beyond some hundred million of them it passes
+more and more unique windows, which are then exchanged for nothing; the result
+is the same. Aggregates combine within a task before rows move, so a
 passage held by a third of all documents costs a row for each task. Windows are
 told apart by 128 bits of hash.
 """
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
-from carwash.llm.frames import bitmap, derive, in_bitmap
+from carwash.llm.frames import bitmap, derive, filter_bits, in_bitmap
 from carwash.llm.words import SPACED, Words, mix, slices, text_bytes, windows
 from carwash.session import pin
 
@@ -35,7 +36,7 @@ WINDOW = 20
 PERIOD = 13
 COVER = (0, 1, 3, 9)  # every difference modulo 13 is one of two members
 GRAM = WINDOW - PERIOD + 1
-FILTER_BITS = 27
+FILTER_BITS = 30
 LAST = (1 << 63) - 1
 
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
@@ -153,7 +154,8 @@ def without_repeated_passages(documents: DataFrame, text: str = "text", key: str
     placed = documents.select(F.struct(*[c for c in documents.columns if c != text]).alias("row"),
                               place.alias("place"), F.col(text).alias("text"))
     context = documents.sparkSession.sparkContext
-    bits = context.broadcast(bitmap(repeated_anchors(placed), "anchor", FILTER_BITS))
+    anchors = pin(repeated_anchors(placed))
+    bits = context.broadcast(bitmap(anchors, "anchor", filter_bits(anchors.count(), FILTER_BITS)))
     firsts = pin(first_windows(placed, bits))
     joined = placed.join(firsts, "place", "left").select(
         "row", F.struct("text", F.coalesce("firsts", F.array().cast("array<long>")).alias("firsts")).alias("both")

@@ -119,8 +119,9 @@ class Machine:
         return 1 / (1 + np.exp(-np.clip(self.slope * (best - self.middle), -50, 50)))
 
 
-def _fit(words: list[bytes], labels: np.ndarray, landmarks: list[bytes]) -> np.ndarray:
-    """Weights of the support vector machine (squared hinge loss) on Nyström features."""
+def _fit(words: list[bytes], labels: np.ndarray, times: np.ndarray, landmarks: list[bytes]) -> np.ndarray:
+    """Weights of the support vector machine (squared hinge loss) on Nyström
+    features. A word counts ``times`` as often; both labels weigh the same."""
     marks = _features(landmarks)
     keys = {key: i for i, key in enumerate(sorted({k for m in marks for k in m}))}
     basis = np.zeros((len(keys), len(marks)))
@@ -138,7 +139,7 @@ def _fit(words: list[bytes], labels: np.ndarray, landmarks: list[bytes]) -> np.n
             similar[i] = np.array(weight) @ basis[list(at)]
     x = similar @ root
     signs = np.where(labels, 1.0, -1.0)
-    cost = COST * np.where(labels, len(labels) / max(1, labels.sum()), 1.0) / 2
+    cost = COST * times * np.where(labels, times[~labels].sum() / max(1, times[labels].sum()), 1.0)
     w = np.zeros(x.shape[1])
     for _ in range(30):
         active = signs * (x @ w - 0.5) < 0.5
@@ -193,7 +194,9 @@ def train(toxic: list[str], clean: list[str]) -> Machine:
         landmarks = [names[i] for i in np.argsort(-times, kind="stable")[:LANDMARKS]]
         positive = list(names)
         negative = sorted({good.word(i) for i in hard} - set(positive))
-        machine.weights = _fit(positive + negative, np.arange(len(positive) + len(negative)) < len(positive), landmarks)
+        words = positive + negative
+        machine.weights = _fit(words, np.arange(len(words)) < len(positive),
+                               np.concatenate((times, np.ones(len(negative)))), landmarks)
         scores, misled = bad.scores(machine.weights), good.scores(machine.weights)
         hard |= set(np.argsort(-misled)[:HARD_WORDS].tolist())
     tops = [_witnesses(units, s, n)[0] for units, s, n in ((bad, scores, len(toxic)), (good, misled, len(clean)))]
