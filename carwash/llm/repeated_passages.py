@@ -126,7 +126,8 @@ def _keep(texts: pa.Array, firsts: pa.Array, bits: np.ndarray) -> list[pa.Array]
     for first, end, words in slices(texts, SPACED):
         starts, hashes = _candidates(words, bits)
         text = np.searchsorted(words.first, starts, side="right") - 1
-        again = starts[~np.isin(salted(_marks(starts - words.first[text], hashes), text + first), known)]
+        own = known[np.searchsorted(owner, first):np.searchsorted(owner, end)]
+        again = starts[~np.isin(salted(_marks(starts - words.first[text], hashes), text + first), own)]
         gone = _within(again, again + WINDOW, len(words.hashes))
         ends = words.first + words.counts
         total = np.concatenate(([0], np.cumsum(gone)))
