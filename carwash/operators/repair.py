@@ -428,7 +428,7 @@ def year_envelope(facts: DataFrame, classes: DataFrame, col: str = "model_year",
     return envelope(rows, col, YEAR_GROUP_IDS, F.col(col) == F.year(date_col), "min_year", "max_year")
 
 
-def _as_of_year(as_of) -> Column:
+def as_of_year(as_of) -> Column:
     if as_of is None:
         return F.year(F.current_date())
     if isinstance(as_of, str):
@@ -443,7 +443,7 @@ def year_suspect(value: Column, date: Column, as_of=None, tolerance: int = YEAR_
     ry = F.year(date)
     return F.coalesce(
         value.isNotNull()
-        & ((F.abs(value - ry) > tolerance) | (value > _as_of_year(as_of) + future_slack)),
+        & ((F.abs(value - ry) > tolerance) | (value > as_of_year(as_of) + future_slack)),
         F.lit(False),
     )
 

@@ -143,3 +143,15 @@ def clean(facts: DataFrame, classes: DataFrame, brands: DataFrame, lines: DataFr
           as_of=SNAPSHOT_DATE, audit: bool = False, pinned: bool = True) -> DataFrame:
     """Learn from ``facts`` and repair them: the whole cleaning in two steps."""
     return apply(facts, learn(facts, classes, brands, lines, pinned), as_of, audit)
+
+
+def write_by_file(rows: DataFrame, path: str) -> DataFrame:
+    """Write registry rows into the table at ``path``, one partition for each
+    ``feed_file``, and return the table. Rows of the registry itself have no
+    file. Only the partitions that ``rows`` has are replaced."""
+    for name, kind in (("line_no", "int"), ("feed_file", "string")):
+        if name not in rows.columns:
+            rows = rows.withColumn(name, F.lit(None).cast(kind))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("feed_file").parquet(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

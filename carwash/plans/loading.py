@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carwash.plans import cleaning
 from carwash.plans.cleaning import SNAPSHOT_DATE
 from carwash.schema import VEHICLE_COLUMNS
-from carwash.session import MAX_BROADCAST_ROWS, bounded_rows, job_dir, pin
+from carwash.session import broadcast_if_small, job_dir, pin
 from carwash.sources import feed as feed_parser
 from carwash.sources.registry import Registry
 
@@ -27,7 +27,7 @@ def parse_vehicle_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     parsed = feed_parser.parse_lines(Registry(spark, data_dir).vehicle_feed)
     table = parsed.withColumn("part", F.when(F.col("reason").isNull(), "well_formed").otherwise("malformed"))
     table.write.mode("overwrite").partitionBy("part").parquet(f"{out_dir}/parsed")
-    written = spark.read.parquet(f"{out_dir}/parsed")
+    written = spark.read.schema(table.schema).parquet(f"{out_dir}/parsed")
     written.where(F.col("part") == "malformed").select("feed_file", "line_no", "line", "reason").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/quarantine")
@@ -45,23 +45,16 @@ def feed_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     (``registry``) or on another well-formed feed line (``feed``).
 
     The feed is parsed once and its keys pinned, since both checks read them.
-    When the feed's distinct ids are within the broadcast bound, the registry
-    is checked map-side against them and never shuffled; otherwise both sides
-    are shuffled by id. Repeats within the feed come from an id count joined
+    The registry is reduced to the feed's distinct ids, map-side when they are
+    within the broadcast bound. Repeats within the feed come from an id count joined
     back rather than a window, so one id on many lines never sits whole in
     one task."""
     reg = Registry(spark, data_dir)
     rows = pin(feed_parser.well_formed(reg.vehicle_feed).select("feed_file", "line_no", "vehicle_id"))
     feed_ids = rows.select("vehicle_id").distinct()
     registry_ids = reg.vehicles.select("vehicle_id").where(F.col("vehicle_id").isNotNull())
-    if bounded_rows(feed_ids, MAX_BROADCAST_ROWS) <= MAX_BROADCAST_ROWS:
-        # The feed's ids fit in memory: the registry streams past them in a
-        # map-side semi join, and only the ids found are shuffled.
-        known = registry_ids.join(F.broadcast(feed_ids), "vehicle_id", "left_semi").distinct()
-        known = F.broadcast(known)
-    else:
-        known = registry_ids.distinct()
-    in_registry = rows.join(known, "vehicle_id", "left_semi").select(
+    known = registry_ids.join(broadcast_if_small(feed_ids), "vehicle_id", "left_semi").distinct()
+    in_registry = rows.join(broadcast_if_small(known, bound_by=feed_ids), "vehicle_id", "left_semi").select(
         "feed_file", "line_no", "vehicle_id", F.lit("registry").alias("conflict")
     )
     repeated = rows.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
@@ -86,18 +79,21 @@ def accepted_rows(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.concat(F.col("n_malformed").cast("string"), F.lit(" malformed line(s), e.g. "),
                  F.col("first_reason")).alias("reason"),
     )
-    rows = parsed.join(rejected.select("feed_file"), "feed_file", "left_anti").select(
+    rows = parsed.join(broadcast_if_small(pin(rejected.select("feed_file"))), "feed_file", "left_anti").select(
         *feed_parser.PARSED_COLUMNS
     )
     return rows, rejected
 
 
+LEDGER = "n_rows long, loaded_at timestamp, feed_file string"
+
+
 def loaded_files(spark: SparkSession, target_dir: str) -> DataFrame | None:
     """The ledger of files already appended under ``target_dir``, if any."""
     from pyspark.errors import AnalysisException
 
     try:
-        return spark.read.parquet(f"{target_dir}/loaded_files")
+        return spark.read.schema(LEDGER).parquet(f"{target_dir}/loaded_files")
     except AnalysisException:
         return None
 
@@ -107,18 +103,20 @@ def append_feed(feed: DataFrame, target_dir: str) -> DataFrame:
     rejected ones, and remember the loaded ones.
 
     Files listed in the ``loaded_files`` ledger are skipped. Rows land in
-    ``appended``, partitioned by ``feed_file`` and written with dynamic
+    ``registry``, partitioned by ``feed_file`` and written with dynamic
     partition overwrite; the ledger is written after them. A stop between the
     two leaves a file unlisted, and loading it again replaces its own
     partition, so a file is never held twice. Rejected files go to
-    ``rejected_files`` with their reason. Returns all appended rows."""
+    ``rejected_files`` with their reason. Returns all rows of ``registry``.
+    Tables are read with their schema, so file names stay text (``0123`` is not
+    ``123``) and a table without rows can be read."""
     spark = feed.sparkSession
     done = loaded_files(spark, target_dir)
     if done is not None:
-        feed = feed.join(done.select("feed_file"), "feed_file", "left_anti")
+        feed = feed.join(broadcast_if_small(done.select("feed_file")), "feed_file", "left_anti")
     rows, rejected = accepted_rows(feed)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("feed_file").parquet(f"{target_dir}/appended"))
+     .partitionBy("feed_file").parquet(f"{target_dir}/registry"))
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed_file").parquet(f"{target_dir}/rejected_files"))
     ledger = rows.groupBy("feed_file").agg(
@@ -126,18 +124,19 @@ def append_feed(feed: DataFrame, target_dir: str) -> DataFrame:
     )
     (ledger.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed_file").parquet(f"{target_dir}/loaded_files"))
-    return spark.read.parquet(f"{target_dir}/appended")
+    return spark.read.schema(rows.schema).parquet(f"{target_dir}/registry")
 
 
 def load_vehicle_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the feed's files to the registry, each file whole or rejected
-    whole; returns the registry after the load (raw rows plus accepted
-    rows). The raw registry files are never rewritten: the loaded registry is
-    the raw table plus the appended partitions."""
+    whole; returns the registry after the load. The working table ``registry``
+    under ``out_dir`` starts as a copy of the raw one, whose rows have no
+    ``feed_file``; the raw files are never rewritten."""
     out_dir = out_dir or job_dir(spark, "load_vehicle_feed")
     reg = Registry(spark, data_dir)
-    appended = append_feed(reg.vehicle_feed, out_dir)
-    return reg.vehicles.select(*VEHICLE_COLUMNS).unionByName(appended.select(*VEHICLE_COLUMNS))
+    if loaded_files(spark, out_dir) is None:
+        cleaning.write_by_file(reg.vehicles.select(*VEHICLE_COLUMNS), f"{out_dir}/registry")
+    return append_feed(reg.vehicle_feed, out_dir).select(*VEHICLE_COLUMNS)
 
 
 def clean_new_registrations(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE,
@@ -147,7 +146,7 @@ def clean_new_registrations(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_D
 
     The cleaned new rows are appended to ``vehicles_clean`` under ``out_dir``
     partitioned by feed file with dynamic overwrite, so a restart appends no
-    row twice. Returns ``feed_file, line_no`` and the 14 cleaned columns."""
+    row twice and rows cleaned earlier stay. Returns ``feed_file, line_no`` and the 14 cleaned columns."""
     out_dir = out_dir or job_dir(spark, "clean_new_registrations")
     reg = Registry(spark, data_dir)
     new_rows = accepted_rows(reg.vehicle_feed)[0]
@@ -158,9 +157,8 @@ def clean_new_registrations(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_D
     both = old.unionByName(new_rows)
     stats = cleaning.learn(both, reg.vehicle_classes, reg.brands, reg.lines_name)
     cleaned = cleaning.apply(new_rows, stats, as_of, carry=("feed_file", "line_no"))
-    (cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("feed_file").parquet(f"{out_dir}/vehicles_clean"))
-    return spark.read.parquet(f"{out_dir}/vehicles_clean").select(*feed_parser.PARSED_COLUMNS)
+    table = cleaning.write_by_file(cleaned, f"{out_dir}/vehicles_clean")
+    return table.where("feed_file IS NOT NULL").select(*feed_parser.PARSED_COLUMNS)
 
 
 def late_registrations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,12 +95,13 @@ def clean_registry(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE,
     and model year in one pass.
 
     Writes the cleaned copy as ``vehicles_clean`` under ``out_dir`` (a rerun
-    overwrites it with the same rows), leaves the raw table untouched, checks
+    overwrites it with the same rows, and rows of feed files stay), leaves the raw table untouched, checks
     that both have the same row count, and returns the written copy."""
     out_dir = out_dir or job_dir(spark, "clean_registry")
     reg = Registry(spark, data_dir)
     cleaned = cleaning.clean(reg.vehicles, reg.vehicle_classes, reg.brands, reg.lines_name, as_of)
-    result = write_table(cleaned, f"{out_dir}/vehicles_clean")
+    table = cleaning.write_by_file(cleaned, f"{out_dir}/vehicles_clean")
+    result = table.where("feed_file IS NULL").select(*VEHICLE_COLUMNS)
     counts = reconcile_counts_of(reg.vehicles, result).first()
     if counts["original_count"] != counts["clean_count"]:
         raise RuntimeError(f"cleaned copy has {counts['clean_count']} rows, raw {counts['original_count']}")

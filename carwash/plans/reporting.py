@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from carwash.functions.rules import round_half_up
 from carwash.operators.lookups import union_all
+from carwash.operators.repair import as_of_year, year_suspect
 from carwash.plans import cleaning
 from carwash.plans.cleaning import ACTIONS, SNAPSHOT_DATE
 from carwash.schema import VEHICLE_COLUMNS
-from carwash.session import broadcast_if_small, job_dir
+from carwash.session import broadcast_if_small, job_dir, pin
 from carwash.sources.registry import Registry
 
 CHECKED = ("num_doors", "engine_displacement_cc", "model_year")
@@ -173,17 +174,15 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_D
     """Split the cleaned registry into rows fit to publish and a quarantine of
     rows still invalid, with the sorted list of invalid columns.
 
-    One pass writes both, as the two partitions ``part=published`` (the
-    registry to publish) and ``part=quarantine`` of the table ``registry``
-    under ``out_dir``. Returns the quarantine."""
+    The registry is cleaned once; ``published`` under ``out_dir`` gets the
+    registry's own columns, ``quarantine`` the reasons as well. Returns the
+    quarantine."""
     out_dir = out_dir or job_dir(spark, "quarantine_invalid_rows")
     audit = audited(spark, data_dir, as_of)
-    split = audit.select(*VEHICLE_COLUMNS, reasons(audit).alias("reasons")).withColumn(
-        "part", F.when(F.size("reasons") > 0, "quarantine").otherwise("published")
-    )
-    split.write.mode("overwrite").partitionBy("part").parquet(f"{out_dir}/registry")
-    table = spark.read.parquet(f"{out_dir}/registry")
-    return table.where(F.col("part") == "quarantine").select(*VEHICLE_COLUMNS, "reasons")
+    judged = pin(audit.select(*VEHICLE_COLUMNS, reasons(audit).alias("reasons")))
+    judged.where(F.size("reasons") == 0).select(*VEHICLE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/published")
+    judged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/quarantine")
 
 
 def publish_quality_reports(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE,
@@ -255,15 +254,15 @@ OLD_AGE_YEARS = 10
 
 def fleet_age(df: DataFrame, reg: Registry, as_of=SNAPSHOT_DATE, old_age: int = OLD_AGE_YEARS) -> DataFrame:
     """Age of a (cleaned) fleet per class and city name: rows, rows with a
-    model year, mean age in years (reference year minus model year), rows
-    older than ``old_age`` and their percentage of the rows with a year."""
-    import datetime as dt
-
-    ref = (dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of).year
-    age = F.lit(ref) - F.col("model_year")
+    credible model year, rows whose year is still suspect (such as 0 or 9999),
+    mean age in years (reference year minus model year), rows older than
+    ``old_age`` and their percentage. The last three leave suspect years out."""
+    suspect = year_suspect(F.col("model_year"), F.col("registration_date"), as_of)
+    age = F.when(~suspect, as_of_year(as_of) - F.col("model_year"))
     per_id = df.groupBy("vehicle_class_id", "city_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count("model_year").alias("n_with_year"),
+        F.count(age).alias("n_with_year"),
+        F.count_if(suspect).alias("n_suspect_year"),
         F.sum(age).alias("__age_sum"),
         F.count_if(age > old_age).alias("n_old"),
     )
@@ -276,11 +275,12 @@ def fleet_age(df: DataFrame, reg: Registry, as_of=SNAPSHOT_DATE, old_age: int =
     out = named.groupBy("vehicle_class", "city_name").agg(
         F.sum("n_rows").cast("long").alias("n_rows"),
         F.sum("n_with_year").cast("long").alias("n_with_year"),
+        F.sum("n_suspect_year").cast("long").alias("n_suspect_year"),
         F.sum("__age_sum").alias("__age_sum"),
         F.sum("n_old").cast("long").alias("n_old"),
     )
     return out.select(
-        "vehicle_class", "city_name", "n_rows", "n_with_year",
+        "vehicle_class", "city_name", "n_rows", "n_with_year", "n_suspect_year",
         round_half_up(F.col("__age_sum"), F.col("n_with_year")).alias("mean_age"),
         "n_old",
         _pct("n_old", "n_with_year").alias("pct_old"),

@@ -4,10 +4,9 @@ SQL on the same tables.
 
 A file whose first line is ``-- @<fragment> ...`` continues the common
 table expressions of those fragments, chained in order after one ``WITH``:
-``feed_parsed`` (the parsed feed lines), ``registry_rows``,
-``feed_rows_registry_stats`` or ``feed_rows_joint_stats`` (which rows
-cleaning learns from and which it cleans), and ``cleaning_audit`` (the
-audited cleaning pass several reports share).
+``feed_parsed`` (the parsed feed lines), ``registry_rows`` (which rows cleaning
+learns from and which it cleans) and ``cleaning_audit`` (repairs of doors and
+model years).
 """
 
 from __future__ import annotations
@@ -15,8 +14,7 @@ from __future__ import annotations
 from importlib import resources
 
 INCLUDE = "-- @"
-FRAGMENTS = {"feed_parsed", "registry_rows", "feed_rows_registry_stats", "feed_rows_joint_stats",
-             "cleaning_audit"}
+FRAGMENTS = {"feed_parsed", "registry_rows", "cleaning_audit"}
 
 
 def _read(name: str) -> str:

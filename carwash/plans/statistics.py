@@ -22,7 +22,7 @@ from carwash.operators.stats import group_mode as group_mode_of
 from carwash.operators.stats import value_counts as value_counts_of
 from carwash.operators.update import source_col, update_from as update_from_of, with_lookups
 from carwash.schema import VEHICLE_COLUMNS
-from carwash.session import broadcast_if_small
+from carwash.session import broadcast_if_small, pin
 from carwash.sources.registry import Registry
 
 LOOKUP_NAMES = (
@@ -111,8 +111,8 @@ def update_from(spark: SparkSession, data_dir: str) -> DataFrame:
     row unchanged: a joined conditional update that never drops or
     multiplies rows."""
     reg = Registry(spark, data_dir)
-    source = group_mode_of(door_voters(reg), "num_doors", ["vehicle_class_id", "body_type_id"],
-                           "mode_doors", "n_rows")
+    source = pin(group_mode_of(door_voters(reg), "num_doors", ["vehicle_class_id", "body_type_id"],
+                               "mode_doors", "n_rows"))
     return update_from_of(
         reg.vehicles,
         broadcast_if_small(source),

@@ -19,13 +19,14 @@ from pyspark.sql import types as T
 from carwash.schema import VEHICLES, VEHICLE_COLUMNS
 
 # One CSV field: a quoted field with doubled inner quotes, or an unquoted one.
-FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# Possessive repeats keep the match linear and off the stack for any length.
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 N_FIELDS = len(VEHICLE_COLUMNS)
-WELL_FORMED = rf"^(?:{FIELD})(?:,(?:{FIELD})){{{N_FIELDS - 1}}}$"
-# A comma outside double quotes: an even number of quotes follows it.
-OUTER_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-INTEGER = r"^-?[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+WELL_FORMED = rf"^(?:{FIELD})(?:,(?:{FIELD})){{{N_FIELDS - 1}}}\z"
+# What lies between two quotes; the commas left without it separate fields.
+QUOTED = r'"[^"]*+"'
+INTEGER = r"^-?[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 REQUIRED = ("vehicle_id", "registration_date")
 
 FEED_KEYS = ("feed_file", "line_no")
@@ -43,7 +44,7 @@ def let(value: Column, body) -> Column:
 
 
 def _unquote(raw: Column) -> Column:
-    body = F.regexp_replace(F.regexp_replace(raw, r'^"|"$', ""), '""', '"')
+    body = F.regexp_replace(F.regexp_replace(raw, r'^"|"\z', ""), '""', '"')
     return F.when(raw.startswith('"'), body).when(raw == "", F.lit(None)).otherwise(raw)
 
 
@@ -76,7 +77,8 @@ def _record(text: Column, values: Column) -> Column:
             reason = reason.when(cond, F.lit(label))
         return reason
 
-    reason = let(F.size(F.split(text, OUTER_COMMA, -1)), by_count)
+    outside = F.regexp_replace(text, QUOTED, "")
+    reason = let(F.length(outside) - F.length(F.replace(outside, F.lit(","), F.lit(""))) + 1, by_count)
     return let(reason, lambda r: F.struct(
         r.alias("reason"), *[F.when(r.isNull(), v).alias(name) for name, v in typed]
     ))
@@ -121,19 +123,14 @@ def malformed(feed: DataFrame) -> DataFrame:
 def file_summary(feed: DataFrame) -> DataFrame:
     """Per feed file: data lines, malformed lines, whether the whole file would
     load, and the registration date range of its well-formed lines."""
-    parsed = parse_lines(feed)
-    per_file = parsed.groupBy("feed_file").agg(
-        F.count(F.lit(1)).alias("n_data_lines"),
-        F.count_if(F.col("reason").isNotNull()).alias("n_malformed"),
-        F.min("registration_date").alias("min_reg_date"),
-        F.max("registration_date").alias("max_reg_date"),
+    parsed = feed.select(
+        "feed_file", F.when(F.col("line_no") > 1, parse_text(F.col("line"))).alias("p")
     )
-    files = feed.select("feed_file").distinct()
-    return files.join(per_file, "feed_file", "left").select(
-        "feed_file",
-        F.coalesce("n_data_lines", F.lit(0)).cast("long").alias("n_data_lines"),
-        F.coalesce("n_malformed", F.lit(0)).cast("long").alias("n_malformed"),
-        (F.coalesce("n_malformed", F.lit(0)) == 0).alias("accepted"),
-        "min_reg_date",
-        "max_reg_date",
+    malformed_lines = F.count_if(F.col("p.reason").isNotNull())
+    return parsed.groupBy("feed_file").agg(
+        F.count("p").alias("n_data_lines"),
+        malformed_lines.alias("n_malformed"),
+        (malformed_lines == 0).alias("accepted"),
+        F.min("p.registration_date").alias("min_reg_date"),
+        F.max("p.registration_date").alias("max_reg_date"),
     )

@@ -34,7 +34,9 @@ from carwash.sources import feed as feed_parser
 from carwash.sources.registry import Registry
 
 FEED_SCHEMA = "feed_file string, line_no int, line string"
-FEED_TABLE_GLOB = "vehicle_feed.parquet"
+# A pattern, since a stream reads a folder or a pattern but no single file: it
+# finds the table both as one file and as a folder of part files.
+FEED_TABLE = "vehicle_feed.parque[t]"
 
 
 def feed_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
@@ -198,27 +200,27 @@ def run_quality_counts(spark: SparkSession, source_dir: str, data_dir: str, out_
     return spark.read.parquet(target)
 
 
-def stream_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Malformed feed lines routed to a quarantine by a streaming job over the
-    feed table in ``data_dir``."""
-    return run_feed_quarantine(spark, data_dir, job_dir(spark, "stream_feed_quarantine"),
-                               glob=FEED_TABLE_GLOB)
+    feed table in ``data_dir``. With the ``out_dir`` of an earlier run, this
+    and the jobs below go on where it stopped."""
+    return run_feed_quarantine(spark, f"{data_dir}/{FEED_TABLE}", out_dir or job_dir(spark, "stream_feed_quarantine"))
 
 
-def stream_orphan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_orphan_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Orphan-key alerts for arriving feed rows, from a streaming job."""
-    return run_orphan_alerts(spark, data_dir, data_dir, job_dir(spark, "stream_orphan_alerts"),
-                             glob=FEED_TABLE_GLOB)
+    return run_orphan_alerts(spark, f"{data_dir}/{FEED_TABLE}", data_dir,
+                             out_dir or job_dir(spark, "stream_orphan_alerts"))
 
 
-def stream_clean_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_registrations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Feed rows cleaned continuously with registry statistics, from a
     streaming job."""
-    return run_clean_registrations(spark, data_dir, data_dir, job_dir(spark, "stream_clean_registrations"),
-                                   glob=FEED_TABLE_GLOB)
+    return run_clean_registrations(spark, f"{data_dir}/{FEED_TABLE}", data_dir,
+                                   out_dir or job_dir(spark, "stream_clean_registrations"))
 
 
-def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running per-file quality counts over the feed, from a streaming job."""
-    return run_quality_counts(spark, data_dir, data_dir, job_dir(spark, "stream_quality_counts"),
-                              glob=FEED_TABLE_GLOB)
+    return run_quality_counts(spark, f"{data_dir}/{FEED_TABLE}", data_dir,
+                              out_dir or job_dir(spark, "stream_quality_counts"))

@@ -5,10 +5,13 @@ All feed lines and CSV rows here are made up for the tests."""
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 
+from carwash.plans import loading
 from carwash.plans.loading import append_feed
+from carwash.plans.repairs import clean_registry
 from carwash.schema import VEHICLES
 from carwash.sources import feed
 from carwash.sources.csv import define_tables, load_csv
@@ -31,6 +34,10 @@ LINES = [
     ("1,2,3,4,5,6,2025-01-02,AB,1,1,1,MMXX,1500,4", "bad_integer:model_year"),
     ("1,2,3,4,5,6,2025-01-02,AB,1,1,1,99999999999,1500,4", "bad_integer:model_year"),
     ("1,2,3,4,5,6,2025-01-02,AB,1,1,1, 2024,1500,4", "bad_integer:model_year"),
+    ("1,2,3,4,5,6,2025-01-02,AB,1,1,1,2024\r,1500,4", "bad_integer:model_year"),
+    ("1,2,3,4,5,6,2025-01-02,AB,1,1,1,2024,1500,4\r\r", "bad_integer:num_doors"),
+    ('1,2,3,4,5,6,2025-01-02,"' + 25_000 * 'x""' + '",1,1,1,2024,1500,4', None),
+    (40_000 * ",", "field_count:40001"),
 ]
 
 
@@ -113,3 +120,42 @@ def test_cleaning_new_rows_twice_appends_each_row_once(spark, sf0001):
     again = clean_new_registrations(spark, sf0001, out_dir=out)
     assert n > 0 and again.count() == n
     assert again.select("feed_file", "line_no").distinct().count() == n
+
+
+def test_long_junk_lines_take_linear_time(spark):
+    df = feed_df(spark, {"f.csv": [40_000 * ","] * 20}).coalesce(1)
+    feed.parse_lines(df).count()
+    start = time.perf_counter()
+    assert feed.malformed(df).count() == 20
+    assert time.perf_counter() - start < 10
+
+
+def test_file_names_stay_text(spark):
+    target = tempfile.mkdtemp(prefix="carwash-feed-")
+    append_feed(feed_df(spark, {"0123": [GOOD]}), target)
+    append_feed(feed_df(spark, {"0123": [GOOD], "00123": [GOOD, GOOD]}), target)
+    table = append_feed(feed_df(spark, {"a.csv": [GOOD]}), target)
+    counts = {r["feed_file"]: r["count"] for r in table.groupBy("feed_file").count().collect()}
+    assert counts == {"0123": 1, "00123": 2, "a.csv": 1}
+
+
+@pytest.mark.parametrize("lines", [[], ["junk"]])
+def test_a_feed_without_acceptable_rows_loads_nothing(spark, sf0001, lines):
+    folder = tempfile.mkdtemp(prefix="carwash-registry-")
+    for name in os.listdir(sf0001):
+        if name != "vehicle_feed.parquet":
+            os.symlink(os.path.join(sf0001, name), os.path.join(folder, name))
+    feed_df(spark, {"only.csv": lines}).write.parquet(f"{folder}/vehicle_feed.parquet")
+    n = spark.read.parquet(f"{sf0001}/vehicles.parquet").count()
+    assert loading.load_vehicle_feed(spark, folder).count() == n
+    assert loading.parse_vehicle_feed(spark, folder).count() == 0
+    assert loading.clean_new_registrations(spark, folder).count() == 0
+
+
+def test_old_and_new_cleaned_rows_share_a_table(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="carwash-clean-")
+    old = clean_registry(spark, sf0001, out_dir=out).count()
+    new = loading.clean_new_registrations(spark, sf0001, out_dir=out).count()
+    assert new > 0 and spark.read.parquet(f"{out}/vehicles_clean").count() == old + new
+    assert clean_registry(spark, sf0001, out_dir=out).count() == old
+    assert spark.read.parquet(f"{out}/vehicles_clean").count() == old + new

@@ -75,3 +75,18 @@ def test_quality_counts_do_not_double_count(spark, feed_parts, sf0001):
     per_file = {r["feed_file"]: r["n_rows"] for r in got.collect()}
     want = {r["feed_file"]: r["count"] for r in parser.well_formed(src).groupBy("feed_file").count().collect()}
     assert per_file == want
+
+
+@pytest.mark.parametrize("name", ["stream_feed_quarantine", "stream_orphan_alerts", "stream_quality_counts",
+                                  "stream_clean_registrations"])
+def test_feed_table_as_file_or_folder_and_resumed(spark, sf0001, name):
+    job = getattr(feed_stream, name)
+    folder, out = (tempfile.mkdtemp(prefix="carwash-stream-") for _ in range(2))
+    for table in os.listdir(sf0001):
+        if table != "vehicle_feed.parquet":
+            os.symlink(os.path.join(sf0001, table), os.path.join(folder, table))
+    spark.read.parquet(f"{sf0001}/vehicle_feed.parquet").repartition(3).write.parquet(f"{folder}/vehicle_feed.parquet")
+    rows = lambda df: sorted(map(repr, df.collect()))
+    first = rows(job(spark, folder, out_dir=out))
+    assert first == rows(job(spark, sf0001))
+    assert first == rows(job(spark, folder, out_dir=out))
