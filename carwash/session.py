@@ -44,6 +44,18 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/carwash/{job}/{uuid.uuid4().hex}"
 
 
+pinned_tables: list[str] = []  # folders that ``pin`` has written in this process
+
+
+def drop_pinned(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables that ``pin`` has written in this process."""
+    for path in paths:
+        if path in pinned_tables:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            pinned_tables.remove(path)
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and return the
     written table, cutting its lineage.
@@ -54,6 +66,7 @@ def pin(df: DataFrame) -> DataFrame:
     of recomputing it from the fact table."""
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/carwash/pinned/{uuid.uuid4().hex}"
+    pinned_tables.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
