@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from carwash.functions.rules import round_half_up
 from carwash.operators.lookups import union_all
 from carwash.operators.repair import as_of_year, year_suspect
+from carwash.operators.update import with_lookups
 from carwash.plans import cleaning
-from carwash.plans.cleaning import ACTIONS, SNAPSHOT_DATE
+from carwash.plans.cleaning import ACTIONS, REPAIRED, SNAPSHOT_DATE
 from carwash.schema import VEHICLE_COLUMNS
 from carwash.session import broadcast_if_small, job_dir, pin
 from carwash.sources.registry import Registry
@@ -130,6 +131,22 @@ def invalid_values(audit: DataFrame) -> DataFrame:
     )
 
 
+def changed_values(audit: DataFrame) -> DataFrame:
+    """One row per (row, column) whose value the cleaning changed, with both
+    values as text and the repair's action."""
+    entries = F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"raw_{c}")),
+               F.struct(F.lit(c).alias("column_name"), F.col(f"raw_{c}").cast("string").alias("old_value"),
+                        F.col(c).cast("string").alias("new_value"),
+                        (F.col(ACTIONS[c]) if c in ACTIONS else F.lit("normalized")).alias("action")))
+        for c in REPAIRED
+    ])
+    return (
+        audit.select("vehicle_id", F.explode(F.array_compact(entries)).alias("e"))
+        .select("vehicle_id", "e.column_name", "e.old_value", "e.new_value", "e.action")
+    )
+
+
 def reasons(audit: DataFrame) -> F.Column:
     """Sorted names of the columns still invalid after cleaning."""
     return F.array_sort(F.array_compact(F.array(*[
@@ -169,6 +186,12 @@ def invalid_rows_remaining(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DA
     return invalid_values(audited(spark, data_dir, as_of))
 
 
+def cleaning_change_log(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE) -> DataFrame:
+    """Every value the cleaning changed, old and new, with the repair that
+    changed it, so that corrections can be audited."""
+    return changed_values(audited(spark, data_dir, as_of))
+
+
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE,
                             out_dir: str | None = None) -> DataFrame:
     """Split the cleaned registry into rows fit to publish and a quarantine of
@@ -248,6 +271,35 @@ def registrations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.groupBy("month", "vehicle_class").agg(F.sum("n").cast("long").alias("n_rows"))
 
 
+def registration_trend_by_brand_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly registrations per brand and city name with the change from the
+    month before, in rows and per cent, for the dashboard's trends.
+
+    A month without registrations is listed when the month before had some, up
+    to the registry's latest month, so a fall to zero shows. Facts are counted by
+    id and month first; each count then stands for its own month and as the
+    earlier count of the next, which needs neither a window nor a self-join."""
+    reg = Registry(spark, data_dir)
+    month = F.trunc("registration_date", "month").alias("month")
+    per_id = reg.vehicles.groupBy("brand_id", "city_id", month).agg(F.count(F.lit(1)).alias("n"))
+    counts = pin(with_lookups(per_id, [(reg.brands, "brand_id", ["brand_name"]), (reg.cities, "city_id", ["city_name"])]))
+    latest = counts.agg(F.max("month")).first()[0]
+    none = F.lit(0).cast("long")
+    entries = F.array(
+        F.struct("month", F.col("n").alias("n"), none.alias("before")),
+        F.struct(F.add_months("month", 1).alias("month"), none.alias("n"), F.col("n").alias("before")),
+    )
+    change = F.col("n_rows") - F.col("before")
+    pct = round_half_up(F.abs(change) * 100, F.col("before"))
+    return (
+        counts.select("brand_name", "city_name", F.explode(entries).alias("e")).where(F.col("e.month") <= F.lit(latest))
+        .groupBy("brand_name", "city_name", F.col("e.month").alias("month"))
+        .agg(F.sum("e.n").alias("n_rows"), F.sum("e.before").alias("before"))
+        .select("brand_name", "city_name", "month", "n_rows", change.alias("change"),
+                F.when((change < 0) & (pct > 0), -pct).otherwise(pct).alias("pct_change"))
+    )
+
+
 # Age in years above which a vehicle counts as old in the fleet profile.
 OLD_AGE_YEARS = 10
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carwash.functions.text import normalize_identifier
 from carwash.operators.lookups import canonical_ids, union_all
+from carwash.operators.update import with_lookups
 from carwash.operators.validate import (
     count_where,
     duplicate_keys,
@@ -22,7 +23,7 @@ from carwash.operators.validate import (
     width_violations,
 )
 from carwash.schema import REGISTRY, VEHICLE_COLUMNS, VEHICLES
-from carwash.session import broadcast_if_small
+from carwash.session import broadcast_if_small, job_dir
 from carwash.sources.registry import Registry
 
 # Lookups whose names are compared for canonical ids, with their id and name.
@@ -199,6 +200,36 @@ def plate_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_plate.where(F.col("n_vehicles") >= 2)
 
 
+# Plates of the country: three letters and three digits; motorcycles have a
+# letter in place of the last digit.
+PLATE_PATTERN = "[A-Z]{3}[0-9]{3}"
+CLASS_PLATE_PATTERNS = {"motorcycle": "[A-Z]{3}[0-9]{2}[A-Z]"}
+
+
+def plate_format_violations(spark: SparkSession, data_dir: str, patterns: dict[str, str] = CLASS_PLATE_PATTERNS,
+                            default: str = PLATE_PATTERN, out_dir: str | None = None) -> DataFrame:
+    """Registry rows whose whole normalised plate doesn't fit the pattern of
+    their class (``patterns`` by lower-case class name, else ``default``). Rows
+    without a plate or of an unknown class are not checked.
+
+    Writes ``counts`` under ``out_dir``: per class, the rows checked
+    (``n_checked``) and those that don't fit (``n_violations``)."""
+    out_dir = out_dir or job_dir(spark, "plate_format_violations")
+    reg = Registry(spark, data_dir)
+    plate, fits = F.col("plate_normalized"), F.col("plate_normalized").rlike(f"^(?:{default})$")
+    for name, pattern in patterns.items():
+        fits = F.when(F.lower("vehicle_class") == name, plate.rlike(f"^(?:{pattern})$")).otherwise(fits)
+    rows = reg.vehicles.select("vehicle_id", "vehicle_class_id", "plate_number").where(F.col("plate_number").isNotNull())
+    checked = (
+        with_lookups(rows, [(reg.vehicle_classes, "vehicle_class_id", ["vehicle_class"])], how="inner")
+        .withColumn("plate_normalized", normalize_identifier("plate_number")).withColumn("fits", fits)
+    )
+    checked.groupBy("vehicle_class").agg(
+        F.count(F.lit(1)).alias("n_checked"), F.count_if(~F.col("fits")).alias("n_violations")
+    ).write.mode("overwrite").parquet(f"{out_dir}/counts")
+    return checked.where(~F.col("fits")).select("vehicle_id", "vehicle_class", "plate_number", "plate_normalized")
+
+
 def dedupe_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct registry row over all 14 columns (NULL equals
     NULL); rows sharing an id but differing elsewhere are all kept."""

@@ -3,7 +3,7 @@ regular tables and on the odd ones (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from carwash.plans import loading, profiling, reporting, repairs, statistics, validation
+from carwash.plans import loading, lookups, profiling, reporting, repairs, statistics, validation
 from carwash.streaming import feed_stream
 from carwash.plans.sql import available, sql_text
 from tests.compare import assert_same_rows
@@ -22,11 +22,12 @@ JOBS = {
     **{n: getattr(reporting, n) for n in (
         "report_quality_impact", "publish_quality_reports", "report_before_after", "repair_action_summary",
         "invalid_rows_remaining", "quarantine_invalid_rows", "report_breakdown", "verify_cleaned_registry",
-        "registrations_by_month", "fleet_age_profile")},
+        "registrations_by_month", "fleet_age_profile", "registration_trend_by_brand_city")},
+    **{n: getattr(lookups, n) for n in ("consolidate_lookups", "rebuild_lookup_parents")},
     **{n: getattr(validation, n) for n in (
         "check_primary_key", "check_not_null", "check_max_length", "fk_orphans", "orphan_summary",
         "lookup_fk_orphans", "filter_long_plates", "brand_line_mismatch", "dedupe_vehicles",
-        "plate_collisions", "canonical_lookup_ids", "validate_registry")},
+        "plate_collisions", "canonical_lookup_ids", "validate_registry", "plate_format_violations")},
     **{n: getattr(loading, n) for n in (
         "parse_vehicle_feed", "feed_file_summary", "feed_key_conflicts", "load_vehicle_feed",
         "clean_new_registrations", "late_registrations")},
