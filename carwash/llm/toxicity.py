@@ -224,17 +224,19 @@ def _score(column: pa.Array, machine: Machine) -> list[pa.Array]:
     return [pa.array(out)]
 
 
-def learn_toxicity(texts: DataFrame) -> Machine:
-    """A machine from ``text`` and ``toxic`` (0 or 1) where both are set. Of each
-    label about ``LEARN_TEXTS`` texts are used, those with the smallest hashes;
-    copies count once."""
-    labelled = texts.where("text IS NOT NULL AND toxic IN (0, 1)")
+def learn_toxicity(texts: DataFrame, labels: DataFrame, key: str = "doc_id") -> Machine:
+    """A machine from ``text`` and the ``toxic`` (0 or 1) that ``labels`` has for
+    its key, where both are set. Of each label about ``LEARN_TEXTS`` texts are
+    used, those with the smallest hashes; copies count once. Labels are joined
+    to hashes, and only the chosen texts are fetched, so no text is shuffled."""
+    hashes = texts.where("text IS NOT NULL").select(key, F.xxhash64("text").alias("hash"))
+    labelled = hashes.join(labels.where("toxic IN (0, 1)").select(key, "toxic"), key)
     counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     below = F.when(F.col("toxic") == 1, int(_STEPS * LEARN_TEXTS / counts.get(1, 1)) + 1) \
         .otherwise(int(_STEPS * LEARN_TEXTS / counts.get(0, 1)) + 1)
+    few = labelled.where(F.pmod("hash", F.lit(_STEPS)) < below).groupBy("toxic", "hash").agg(F.min(key).alias(key))
     words = F.array_join(F.array_distinct(F.split("text", "\\s+")), " ")
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(_STEPS)) < below) \
-        .select("toxic", words.alias("words")).distinct().collect()
+    chosen = texts.select(key, "text").join(F.broadcast(few), key).select("toxic", words.alias("words")).distinct().collect()
     return train(*[sorted(r.words for r in chosen if r.toxic == label) for label in (1, 0)])
 
 
@@ -250,5 +252,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", held_out.alias("held_out"))
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    machine = learn_toxicity(documents.where("NOT held_out").join(labels, "doc_id"))
+    machine = learn_toxicity(documents.where("NOT held_out"), labels)
     return score_toxicity(documents, machine).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
