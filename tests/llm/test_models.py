@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carwash.llm import attention
 from carwash.llm.language import identify, language_identification, learn_dictionaries
-from carwash.llm.language_model import Subwords, read_vocabulary, score_texts
+from carwash.llm.language_model import Subwords, read_vocabulary, score_texts, training_windows
 from carwash.llm.tool_calls import link_tool_calls, problems
 from carwash.llm.toxicity import learn_toxicity, score_toxicity, toxicity_scores
 
@@ -94,6 +94,16 @@ def test_subwords_give_back_the_words():
     assert found == [b"$ " + b" ".join(t.split()) + b"$" if t else b"$$" for t in texts]
 
 
+def test_the_model_learns_from_all_text(spark, documents):
+    ranks = read_vocabulary()
+    pairs = lambda ids: collections.Counter(zip(ids[:-1], ids[1:]))
+    for texts in (["a short text"], [" ".join(f"word{i}" for i in range(n, n + 500)) for n in range(0, 20_000, 500)]):
+        want = sum((pairs(Subwords(ranks).split([t.encode()])[0].tolist()) for t in texts), collections.Counter())
+        windows = training_windows(documents(texts), spark.sparkContext.broadcast(ranks)).collect()
+        found = sum((pairs(w.ids) for w in windows), collections.Counter())
+        assert {len(w.ids) for w in windows} == {attention.CONTEXT + 1} and want <= found
+
+
 def test_word_scores_equal_brute_force(documents):
     docs = ODD + [(i, f"The cat {i % 3} sat") for i in range(10, 30)]
     rows = score_texts(documents(docs).select("doc_id", "text"), F.coalesce(F.col("doc_id") % 2 == 0, F.lit(False)), read_vocabulary()).collect()
