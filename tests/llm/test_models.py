@@ -85,6 +85,22 @@ def test_each_id_is_scored_once():
     assert np.allclose(found, -(counts - 1) * math.log(attention.IDS), rtol=1e-4)
 
 
+def test_each_score_depends_on_half_a_window():
+    p = attention.start(np.ones(attention.IDS))
+    p["value"] *= 30
+    ids, half = np.random.default_rng(6).integers(0, attention.IDS, 120), attention.CONTEXT // 2
+
+    def last(ids):
+        """Log probability of the last id."""
+        whole, rest = (attention.score(p, ids, np.array([0]), np.array([n]))[0] for n in (len(ids), len(ids) - 1))
+        return whole - rest
+
+    for end in range(half, len(ids)):
+        own, other = ids[:end + 1], ids[:end + 1].copy()
+        other[end - half] = (other[end - half] + 500) % attention.IDS
+        assert abs(last(other) - last(own)) > 1e-4
+
+
 def test_subwords_give_back_the_words():
     ranks = read_vocabulary()
     names = {rank: token for token, rank in ranks.items()} | {attention.IDS - 1: b"$"}
