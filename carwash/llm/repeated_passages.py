@@ -92,27 +92,30 @@ def repeated_anchors(documents: DataFrame) -> DataFrame:
 
 
 def first_windows(documents: DataFrame, bits) -> DataFrame:
-    """``place`` and the marks of the windows that occur there first, over all
-    windows that may repeat. ``documents``: ``place`` (long) and ``text``."""
+    """``place``, ``lone`` and the marks of the windows that occur there first, over all
+    windows that may repeat. ``documents``: ``place`` and
+    ``lone`` (longs that order them) and ``text``."""
 
     def scan(batches):
         for batch in batches:
-            places = batch.column(0).to_numpy()
-            for first, _, words in slices(batch.column(1), SPACED):
+            places, lone = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for first, _, words in slices(batch.column(2), SPACED):
                 starts, hashes = _candidates(words, bits.value)
                 text = np.searchsorted(words.first, starts, side="right") - 1
                 other = Words(mix(words.hashes ^ _SECOND), words.first, words.counts).grams(WINDOW)[starts] \
                     if len(starts) else hashes
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes.view(np.int64)), pa.array(other.view(np.int64)),
-                     pa.array(places[first + text]), pa.array((starts - words.first[text]).astype(np.int32))],
-                    names=["hash", "other", "place", "start"],
+                     pa.array(places[first + text]), pa.array(lone[first + text]), pa.array((starts - words.first[text]).astype(np.int32))],
+                    names=["hash", "other", "place", "lone", "start"],
                 )
 
-    found = documents.select("place", "text").mapInArrow(scan, "hash long, other long, place long, start int")
-    first = found.groupBy("hash", "other").agg(F.min(F.struct("place", "start")).alias("first"))
+    found = documents.select("place", "lone", "text").mapInArrow(
+        scan, "hash long, other long, place long, lone long, start int")
+    first = found.groupBy("hash", "other").agg(F.min(F.struct("place", "lone", "start")).alias("first"))
     mark = F.shiftleft(F.col("first.start").cast("long"), 32).bitwiseOR(F.col("hash").bitwiseAND(F.lit(0xFFFFFFFF)))
-    return first.select("first.place", mark.alias("mark")).groupBy("place").agg(F.collect_list("mark").alias("firsts"))
+    return first.select("first.place", "first.lone", mark.alias("mark")).groupBy("place", "lone").agg(
+        F.collect_list("mark").alias("firsts"))
 
 
 def _keep(texts: pa.Array, firsts: pa.Array, bits: np.ndarray) -> list[pa.Array]:
@@ -149,16 +152,19 @@ def without_repeated_passages(documents: DataFrame, text: str = "text", key: str
 
     A null or empty text, or one below ``WINDOW`` words, loses nothing. Rows
     that share a key count as one document: a window at the same start in both
-    is not earlier in either. Null keys come after all others.
+    is not earlier in either. Rows with a null key come after all others, each
+    as a document of its own; they are written once, so that their order holds.
     """
-    place = F.coalesce(F.col(key).cast("long"), F.lit(LAST))
     placed = documents.select(F.struct(*[c for c in documents.columns if c != text]).alias("row"),
-                              place.alias("place"), F.col(text).alias("text"))
+                              F.col(key).cast("long").alias("place"), F.col(text).alias("text"))
+    keyless = pin(placed.where("place IS NULL").withColumn("lone", F.monotonically_increasing_id() + 1))
+    placed = placed.where("place IS NOT NULL").withColumn("lone", F.lit(0).cast("long")).unionByName(
+        keyless.withColumn("place", F.lit(LAST)))
     context = documents.sparkSession.sparkContext
     anchors = pin(repeated_anchors(placed))
     bits = context.broadcast(bitmap(anchors, "anchor", filter_bits(anchors.count(), FILTER_BITS)))
     firsts = pin(first_windows(placed, bits))
-    joined = placed.join(firsts, "place", "left").select(
+    joined = placed.join(firsts, ["place", "lone"], "left").select(
         "row", F.struct("text", F.coalesce("firsts", F.array().cast("array<long>")).alias("firsts")).alias("both")
     )
     fields = [StructField("n_words", LongType()), StructField("n_removed", LongType()),

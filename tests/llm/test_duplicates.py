@@ -140,3 +140,9 @@ def test_passage_removal_equals_brute_force(documents, shift):
     ]
     found = without_repeated_passages(documents(docs).select("doc_id", "text"))
     assert sorted([(r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in found.collect()], key=str) == brute_passages(docs)
+
+
+def test_rows_without_a_key_are_documents_of_their_own(documents):
+    docs = documents([(None, words(0, 30))] * 4 + [(None, words(100, 30)), ((1 << 63) - 1, words(100, 30))])
+    found = without_repeated_passages(docs.select("doc_id", "text")).collect()
+    assert sorted((r.doc_id is None, r.n_removed) for r in found) == [(False, 0), (True, 0)] + [(True, 30)] * 4
