@@ -7,7 +7,7 @@ words are in the dictionary already. If the runner-up needs hardly more, the
 answer is marked as not sure.
 
 Dictionaries are learned from at most ``LEARN_TEXTS`` texts for each language,
-chosen by hash; every text is classified whole.
+chosen by hash, with a piece of each; every text is classified whole.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 from carwash.llm.frames import derive
 
 LEARN_TEXTS = 400
-LEARN_LENGTH = 1000  # characters of one text, so that no single text fills a dictionary
+LEARN_LENGTH = 1000  # characters of one text at most, so that no single text fills a dictionary
 DICTIONARY_BYTES = 110_000
 BLOCK = 4096
 MARGIN = 0.01  # of the bytes; below it, the answer is not sure
@@ -42,21 +42,38 @@ _STEPS = 1 << 20
 FIELDS = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("sure", BooleanType())]
 
 
+def _content(pieces: list[bytes]) -> bytes:
+    """All pieces, the long ones cut to one length at which they fit into a dictionary."""
+    room, size = DICTIONARY_BYTES, LEARN_LENGTH * 4
+    for i, length in enumerate(sorted(map(len, pieces))):
+        share = room // (len(pieces) - i) - 1
+        if length > share:
+            size = share
+            break
+        room -= length + 1
+    return b"\n".join(piece[:size] for piece in pieces)
+
+
 def learn_dictionaries(texts: DataFrame) -> dict[str, bytes]:
     """Dictionary content by language, from ``text`` and ``lang`` where both are
     set: about ``LEARN_TEXTS`` texts of each language, those with the smallest
-    hashes. Copies of a text count once."""
+    hashes. Each gives a piece from a place that its hash decides. Copies of a
+    text count once."""
     labelled = texts.where("lang IS NOT NULL AND text IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return {}
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(_STEPS * LEARN_TEXTS / n) + 1)])
+    start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - LEARN_LENGTH, F.lit(0)) + 1) + 1
+    piece = F.lower(F.substring("text", start.cast("int"), F.lit(LEARN_LENGTH)))
     chosen = (
         labelled.where(F.pmod(F.xxhash64("text"), F.lit(_STEPS)) < F.element_at(share, F.col("lang")))
-        .select("lang", F.lower(F.substring("text", 1, LEARN_LENGTH)).alias("text")).distinct().collect()
+        .select("lang", F.xxhash64("text").alias("hash"), piece.alias("piece")).distinct().collect()
     )
-    own = {lang: sorted(r.text for r in chosen if r.lang == lang) for lang in counts}
-    return {lang: "\n".join(parts).encode()[-DICTIONARY_BYTES:] for lang, parts in own.items() if any(parts)}
+    own = {lang: [] for lang in counts}
+    for r in sorted(chosen, key=lambda r: (r.hash, r.piece)):
+        own[r.lang].append(r.piece.encode())
+    return {lang: _content(pieces) for lang, pieces in own.items() if any(pieces)}
 
 
 class Classifier:

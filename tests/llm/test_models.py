@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from carwash.llm import attention
-from carwash.llm.language import identify, language_identification, learn_dictionaries
+from carwash.llm.language import DICTIONARY_BYTES, identify, language_identification, learn_dictionaries
 from carwash.llm.language_model import Subwords, read_vocabulary, score_texts, training_windows
 from carwash.llm.tool_calls import link_tool_calls, problems
 from carwash.llm.toxicity import learn_toxicity, score_toxicity, toxicity_scores
@@ -35,6 +35,14 @@ def test_language_of_odd_texts(spark, documents):
     assert {r.lang_pred for r in identify(documents(["text"]).select("text"), {}).collect()} == {"und"}
 
 
+def test_every_chosen_text_is_in_the_dictionary(spark):
+    texts = [(f"name{i} " * (3 if i % 5 else 900), "en") for i in range(1000, 1350)]
+    learned = learn_dictionaries(spark.createDataFrame(texts, "text string, lang string"))["en"]
+    assert all(f"name{i}".encode() in learned for i in range(1000, 1350)) and len(learned) <= DICTIONARY_BYTES
+    learned = learn_dictionaries(spark.createDataFrame([(t * 300, lang) for t, lang in texts], "text string, lang string"))["en"]
+    assert all(f"name{i}".encode() in learned for i in range(1000, 1350)) and len(learned) <= DICTIONARY_BYTES
+
+
 def test_toxicity_of_held_out_documents(spark):
     labels = spark.read.parquet(f"{DATA}/labels.parquet")
     rows = toxicity_scores(spark, DATA).join(labels, "doc_id").collect()
