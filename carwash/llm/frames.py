@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -24,6 +24,20 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def beside(row: str, columns: Sequence[str], results: Sequence[str]) -> list[Column]:
+    """The caller's ``columns``, kept in the struct ``row``, and the result
+    columns beside them. A result whose name is taken gets underscores."""
+    taken = {c.lower() for c in columns}
+    out = [F.col(f"{row}.`{c}`") for c in columns]
+    for name in results:
+        free = name
+        while free.lower() in taken:
+            free += "_"
+        taken.add(free.lower())
+        out.append(F.col(name).alias(free))
+    return out
+
+
 def numbered(df: DataFrame) -> tuple[DataFrame, str]:
     """``df`` written once with a number that tells every row from all others,
     repeated rows and null keys included, and the name of that column."""

@@ -39,6 +39,8 @@ def _byte_values(separators: set[int], fold_case: bool) -> np.ndarray:
 SPACES = {0x20, *range(0x09, 0x0E)}
 #: Words are runs of anything but ASCII white space.
 SPACED = _byte_values(SPACES, fold_case=False)
+#: The same words, A-Z equal a-z.
+SPACED_FOLDED = _byte_values(SPACES, fold_case=True)
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII; A-Z equal a-z.
 ALPHANUMERIC = _byte_values({b for b in range(128) if not chr(b).isalnum()}, fold_case=True)
 
