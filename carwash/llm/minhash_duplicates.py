@@ -44,7 +44,7 @@ SIMILARITY = 80  # per cent
 COORDINATES = 64
 MATCHES = 34
 LIST_BLOCK = 4096  # signatures compared in one block
-SET_BLOCK = 1 << 22  # shingles compared in one block
+SET_BLOCK = 1 << 20  # shingles compared in one block
 FILTER_BITS = 30
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -171,7 +171,7 @@ def links(members: DataFrame, limit: int) -> DataFrame:
     members = members.withColumn("blocks", F.ceil(F.col("total") / limit)).withColumn(
         "block", F.pmod(F.xxhash64("node", "list"), "blocks"))
     weight = members.agg(F.sum("weight")).first()[0] or 0
-    cell = F.pmod(F.xxhash64("list", "block"), F.lit(weight // limit + 1))
+    cell = F.pmod(F.xxhash64("list", "block"), F.lit(8 * weight // limit + 1))
     first = pin(members.withColumn("cell", cell).groupBy("cell").applyInPandas(_within, "a long, b long").distinct())
     large = members.where("blocks > 1")
     if large.isEmpty():

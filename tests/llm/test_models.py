@@ -56,14 +56,16 @@ def test_gapped_insults_are_found(spark):
     text = lambda *more: " ".join(["".join(chance.choices(syllables, k=3)) for _ in range(30)] + list(more))
     # "grumpfel" is an insult made up for this test.
     rows = [(text(), 0) for _ in range(60)] + [(text("grumpfel"), 1) for _ in range(30)]
-    machine = learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    machine = learn_toxicity(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
     cases = [text("grumpfel"), text("GRUM.PFEL"), text("grumpxfel!"), text("xgrumpfelei"), text(), text()]
     scored = score_toxicity(spark.createDataFrame(list(enumerate(cases)), "i int, text string"), machine).collect()
     assert [r.score >= 0.5 for r in sorted(scored)] == [True] * 4 + [False] * 2
 
 
 def test_toxicity_of_odd_texts(spark, documents):
-    nothing = learn_toxicity(spark.createDataFrame([], "text string, toxic int"))
+    empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    nothing = learn_toxicity(empty, empty)
     rows = score_toxicity(documents(ODD).select("doc_id", "text"), nothing).collect()
     assert len(rows) == len(ODD) and all(0 <= r.score < 0.5 for r in rows)
 
