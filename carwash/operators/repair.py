@@ -134,7 +134,7 @@ STAT_DOORS, STAT_ENGINE, STAT_YEAR = 0, 1, 2
 
 
 def cleaning_histogram(facts: DataFrame, rules: DataFrame, maps, classes: DataFrame,
-                       brands: DataFrame, lines: DataFrame) -> DataFrame:
+                       brands: DataFrame, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts for every statistic cleaning learns, from one pass over the
     facts.
 
@@ -145,13 +145,14 @@ def cleaning_histogram(facts: DataFrame, rules: DataFrame, maps, classes: DataFr
     class and model year equal to the registration year; keyed by class,
     brand, line and version). All keys are integers, so one hash aggregate
     with map-side combining reduces them to ``STAT_FIELDS`` plus ``n``: the
-    fact table is read once for all three statistics."""
+    fact table is read once for all three statistics. Columns named in ``by``
+    keep counts apart, such as those of different files."""
     c, b, l = maps
     known = rules.select(
         "vehicle_class_id", "door_low", "door_high", F.lit(True).alias("__known_class")
     )
     f = (
-        facts.select(*LEVEL_KEYS, "num_doors", "engine_displacement_cc", "model_year", "registration_date")
+        facts.select(*by, *LEVEL_KEYS, "num_doors", "engine_displacement_cc", "model_year", "registration_date")
         .join(broadcast_if_small(known, bound_by=classes), "vehicle_class_id", "left")
         .join(broadcast_if_small(c.drop("vehicle_class"), bound_by=classes), "vehicle_class_id", "left")
         .join(broadcast_if_small(b.drop("brand_name"), bound_by=brands), "brand_id", "left")
@@ -178,10 +179,10 @@ def cleaning_histogram(facts: DataFrame, rules: DataFrame, maps, classes: DataFr
         entry(STAT_YEAR, {k: F.col(k) for k in YEAR_GROUP_IDS}, F.col("model_year")),
     )
     return (
-        f.select(F.explode(F.array(doors, engine, year)).alias("e"))
+        f.select(*by, F.explode(F.array(doors, engine, year)).alias("e"))
         .where(F.col("e").isNotNull())
-        .select("e.*")
-        .groupBy(*STAT_FIELDS)
+        .select(*by, "e.*")
+        .groupBy(*by, *STAT_FIELDS)
         .agg(F.count(F.lit(1)).alias("n"))
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carwash.operators.lookups import canonical_ids, union_all
+from carwash.operators.spelling import misspelt_pairs
 from carwash.operators.update import source_col, update_from
 from carwash.plans.validation import NAMED_LOOKUPS
 from carwash.schema import VEHICLE_COLUMNS
@@ -85,3 +86,23 @@ def rebuild_lookup_parents(spark: SparkSession, data_dir: str) -> DataFrame:
         voted_parents(votes, reg.lines_name, "lines_name", "line_id", reg.brands, "brand_id"),
         voted_parents(votes, reg.versions, "versions", "version_id", reg.lines_name, "line_id"),
     ])
+
+
+def misspelt_lookup_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup names that are probably misspellings of one another, with the
+    registry rows behind each, to merge what exact matching misses.
+
+    Versions are left out: their names repeat by design. The registry is read
+    once and counted by all ids together."""
+    reg = Registry(spark, data_dir)
+    tables = (*NAMED_LOOKUPS, ("lines_name", "line_id", "line_name"))
+    names = union_all([
+        reg[t].select(F.lit(t).alias("table_name"), F.col(i).alias("id"), F.col(n).alias("name")) for t, i, n in tables])
+    pairs = pin(misspelt_pairs(names, "table_name", "id", "name"))
+    ids = F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.col(i).alias("id")) for t, i, _ in tables]))
+    counts = reg.vehicles.select(ids.alias("e")).groupBy("e.table_name", "e.id").agg(F.count(F.lit(1)).alias("n"))
+    counts = pin(counts)
+    for i in (1, 2):
+        own = counts.select("table_name", F.col("id").alias(f"id_{i}"), F.col("n").alias(f"n_rows_{i}"))
+        pairs = pairs.join(own, ["table_name", f"id_{i}"], "left").fillna(0, [f"n_rows_{i}"])
+    return pairs.select("table_name", "id_1", "id_2", "name_1", "name_2", "distance", "n_rows_1", "n_rows_2")

@@ -23,7 +23,7 @@ JOBS = {
         "report_quality_impact", "publish_quality_reports", "report_before_after", "repair_action_summary",
         "invalid_rows_remaining", "quarantine_invalid_rows", "report_breakdown", "verify_cleaned_registry",
         "registrations_by_month", "fleet_age_profile", "registration_trend_by_brand_city")},
-    **{n: getattr(lookups, n) for n in ("consolidate_lookups", "rebuild_lookup_parents")},
+    **{n: getattr(lookups, n) for n in ("consolidate_lookups", "rebuild_lookup_parents", "misspelt_lookup_names")},
     **{n: getattr(validation, n) for n in (
         "check_primary_key", "check_not_null", "check_max_length", "fk_orphans", "orphan_summary",
         "lookup_fk_orphans", "filter_long_plates", "brand_line_mismatch", "dedupe_vehicles",
