@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carwash.functions.text import normalize_identifier
+from carwash.operators.linkage import probable_duplicates
 from carwash.operators.lookups import canonical_ids, union_all
 from carwash.operators.update import with_lookups
 from carwash.operators.validate import (
@@ -241,3 +242,16 @@ def canonical_lookup_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     after trimming outer white space and ignoring case and accents."""
     reg = Registry(spark, data_dir)
     return union_all([canonical_ids(reg[t], t, i, n) for t, i, n in NAMED_LOOKUPS])
+
+
+def probable_duplicate_vehicles(vehicles: DataFrame) -> DataFrame:
+    """Pairs of registry ids that are probably one vehicle, entered again with a
+    mistyped or missing plate, date or other detail: ``id_1 < id_2`` and
+    ``match_probability``."""
+    details = {
+        "city": F.col("city_id"), "age": F.year("registration_date") - F.col("model_year"),
+        "engine": F.col("engine_displacement_cc"), "doors": F.col("num_doors"), "body": F.col("body_type_id"),
+        "status": F.col("vehicle_status_id"), "service": F.col("service_mode_id"),
+    }
+    return probable_duplicates(vehicles, "vehicle_id", normalize_identifier("plate_number"), F.col("registration_date"),
+                               F.col("version_id"), details)
