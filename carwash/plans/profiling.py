@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from carwash.functions.rules import ENGINE_RANGES, category_value
 from carwash.functions.text import byte_length, normalize_identifier
+from carwash.operators.drift import drift, tightest_ranges
 from carwash.operators.profile import (
     approx_cardinality,
     approx_quantiles,
@@ -30,6 +32,7 @@ from carwash.operators.repair import (
 )
 from carwash.schema import VEHICLE_COLUMNS
 from carwash.session import broadcast_if_small, job_dir, pin
+from carwash.sources import feed as feed_parser
 from carwash.sources.registry import Registry
 
 CC = "engine_displacement_cc"
@@ -205,3 +208,28 @@ def displacement_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame
         "vehicle_id", *ANOMALY_GROUP, CC, "group_rows", "value_rows", "value_share",
         "group_median", "group_mad", "robust_z", "anomaly_score",
     )
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed files whose displacements, doors or ages are distributed unlike the
+    registry's, a sign of a changed form, unit or office habit."""
+    reg = Registry(spark, data_dir)
+    measures = {CC: F.col(CC), "num_doors": F.col("num_doors"), "age": F.year("registration_date") - F.col("model_year")}
+    found = drift(feed_parser.well_formed(reg.vehicle_feed), "feed_file", reg.vehicles, measures)
+    return found.select("feed_file", "measure", "n_values", "distance", "drifted")
+
+
+def learned_displacement_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each class's tightest range that holds 95% of its displacements, beside
+    the fixed rule: to check the rules, and to cover classes without one."""
+    reg = Registry(spark, data_dir)
+    names = reg.vehicle_classes.select("vehicle_class_id", "vehicle_class")
+    values = pin(
+        reg.vehicles.select("vehicle_class_id", CC).where(F.col(CC).isNotNull()).join(broadcast_if_small(names), "vehicle_class_id")
+        .select("vehicle_class", CC))
+    low, high = (category_value(F.lower("vehicle_class"), ENGINE_RANGES, lambda r, i=i: r[i]).cast("int") for i in (0, 1))
+    outside = values.groupBy("vehicle_class").agg(F.count_if(~F.col(CC).between(low, high)).alias("n_outside_rule"))
+    return tightest_ranges(values, "vehicle_class", CC).join(outside, "vehicle_class").select(
+        "vehicle_class", F.col("low").cast("int").alias("min_cc"), F.col("high").cast("int").alias("max_cc"), "n_values",
+        (F.col("n_values") - F.col("n_inside")).alias("n_outside"), low.alias("rule_min_cc"), high.alias("rule_max_cc"),
+        F.when(low.isNotNull(), F.col("n_outside_rule")).alias("n_outside_rule"))

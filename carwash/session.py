@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +58,17 @@ def drop_pinned(spark: SparkSession, paths: list[str]) -> None:
             pinned_tables.remove(path)
 
 
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables pinned inside when the block ends: for jobs that have
+    written their results by then."""
+    before = set(pinned_tables)
+    try:
+        yield
+    finally:
+        drop_pinned(spark, [path for path in pinned_tables if path not in before])
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and return the
     written table, cutting its lineage.

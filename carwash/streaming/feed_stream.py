@@ -19,6 +19,7 @@ continuously.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +30,7 @@ from carwash.operators.validate import orphan_flags
 from carwash.plans import cleaning
 from carwash.plans.cleaning import SNAPSHOT_DATE, CleaningStats
 from carwash.schema import VEHICLES
-from carwash.session import broadcast_if_small, job_dir
+from carwash.session import broadcast_if_small, job_dir, pin, temporary_pins
 from carwash.sources import feed as feed_parser
 from carwash.sources.registry import Registry
 
@@ -128,8 +129,6 @@ def _learned_stats(spark: SparkSession, reg: Registry, stats_dir: str) -> Cleani
     """Learn cleaning statistics from the registry once (one pass over it)
     and keep them under ``stats_dir``; a restarted stream reads the same
     statistics back."""
-    from pyspark.errors import AnalysisException
-
     names = ("door_modes", "engine_ranges", "year_envelope")
     try:
         tables = [spark.read.parquet(f"{stats_dir}/{n}") for n in names]
@@ -200,6 +199,45 @@ def run_quality_counts(spark: SparkSession, source_dir: str, data_dir: str, out_
     return spark.read.parquet(target)
 
 
+REPORTS = "vehicle_id long, in_registry boolean, batch long"
+
+
+def run_key_conflicts(spark: SparkSession, source_dir: str, data_dir: str, out_dir: str,
+                      glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Report ids that arrive on a second line or are registered already, each
+    once, to ``out_dir/reports``.
+
+    Spark keeps the number of lines of every id in the checkpoint, so lines may
+    lie any number of batches apart. A micro-batch passes on only the ids it
+    holds: these are looked up in the registry without shuffling it, and those
+    reported by earlier batches are left out. Each batch writes a folder of its
+    own, which a replay after a stop writes again."""
+    ids = Registry(spark, data_dir).vehicles.select("vehicle_id")
+    lines = feed_parser.well_formed(feed_stream(spark, source_dir, glob, max_files_per_trigger))
+    counts = lines.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n"))
+    target = f"{out_dir}/reports"
+
+    def reports() -> DataFrame:
+        try:
+            return spark.read.schema(REPORTS).parquet(target)
+        except AnalysisException:  # no batch has ended yet
+            return spark.createDataFrame([], REPORTS)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_pins(spark):
+            arrived = pin(batch)
+            small = broadcast_if_small(arrived.select("vehicle_id"))
+            known = ids.join(small, "vehicle_id", "left_semi").distinct().withColumn("in_registry", F.lit(True))
+            told = reports().where(F.col("batch") < batch_id).join(small, "vehicle_id", "left_semi").select("vehicle_id")
+            found = arrived.join(known, "vehicle_id", "left").fillna(False, ["in_registry"]).where("in_registry OR n > 1")
+            found.join(told, "vehicle_id", "left_anti").select("vehicle_id", "in_registry").write.mode("overwrite").parquet(
+                f"{target}/batch={batch_id}")
+
+    run(counts.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/_checkpoint")
+        .foreachBatch(write_batch).queryName("key_conflicts").trigger(availableNow=True).start())
+    return reports().select("vehicle_id", "in_registry")
+
+
 def stream_feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Malformed feed lines routed to a quarantine by a streaming job over the
     feed table in ``data_dir``. With the ``out_dir`` of an earlier run, this
@@ -224,3 +262,9 @@ def stream_quality_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Running per-file quality counts over the feed, from a streaming job."""
     return run_quality_counts(spark, f"{data_dir}/{FEED_TABLE}", data_dir,
                               out_dir or job_dir(spark, "stream_quality_counts"))
+
+
+def stream_key_conflicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Vehicle ids that arrive twice or are already registered, from a
+    streaming job, so that the office can be asked at once."""
+    return run_key_conflicts(spark, f"{data_dir}/{FEED_TABLE}", data_dir, out_dir or job_dir(spark, "stream_key_conflicts"))

@@ -3,7 +3,7 @@ regular tables and on the odd ones (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from carwash.plans import loading, lookups, profiling, reporting, repairs, statistics, validation
+from carwash.plans import history, loading, lookups, profiling, reporting, repairs, statistics, validation
 from carwash.streaming import feed_stream
 from carwash.plans.sql import available, sql_text
 from tests.compare import assert_same_rows
@@ -12,7 +12,7 @@ from tests.conftest import duck
 JOBS = {
     **{n: getattr(profiling, n) for n in (
         "profile_date_year", "profile_plate_length", "profile_engine_by_class", "profile_doors_by_class",
-        "profile_plate_by_class", "profile_registry", "value_share")},
+        "profile_plate_by_class", "profile_registry", "value_share", "feed_drift", "learned_displacement_ranges")},
     **{n: getattr(statistics, n) for n in (
         "typical_value", "adjusted_ranges", "trusted_envelope", "door_mode_levels", "filter_valid_by_category",
         "value_counts", "group_mode", "update_from", "lookup_join")},
@@ -33,7 +33,8 @@ JOBS = {
         "clean_new_registrations", "late_registrations")},
     **{n: getattr(feed_stream, n) for n in (
         "stream_feed_quarantine", "stream_orphan_alerts", "stream_quality_counts",
-        "stream_clean_registrations")},
+        "stream_clean_registrations", "stream_key_conflicts")},
+    "registry_history": history.registry_history,
 }
 
 NAMES = [n for n in available() if n in JOBS]

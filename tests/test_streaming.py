@@ -2,6 +2,7 @@
 up where the checkpoint left off, and no line, alert or count is emitted
 twice. The feed rows are the test data's own, split into files here."""
 
+import collections
 import os
 import tempfile
 
@@ -90,3 +91,16 @@ def test_feed_table_as_file_or_folder_and_resumed(spark, sf0001, name):
     first = rows(job(spark, folder, out_dir=out))
     assert first == rows(job(spark, sf0001))
     assert first == rows(job(spark, folder, out_dir=out))
+
+
+def test_key_conflicts_restart_and_report_each_id_once(spark, feed_parts, sf0001):
+    src, names = feed_parts
+    # The last file comes again under another name, so that its ids lie far apart.
+    again = src.where(F.col("feed_file") == names[-1]).withColumn("feed_file", F.lit("again.csv"))
+    src = src.unionByName(again)
+    got = staged(spark, src, [names[-1], *names[:-1], "again.csv"], lambda s, o: feed_stream.run_key_conflicts(
+        spark, s, sf0001, o, glob="*.parquet", max_files_per_trigger=5))
+    rows = parser.well_formed(src).select("vehicle_id").collect()
+    lines = collections.Counter(r.vehicle_id for r in rows)
+    known = {r.vehicle_id for r in spark.read.parquet(f"{sf0001}/vehicles.parquet").select("vehicle_id").collect()}
+    assert sorted(tuple(r) for r in got.collect()) == sorted((v, v in known) for v, n in lines.items() if n > 1 or v in known)
