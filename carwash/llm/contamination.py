@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from carwash.llm.frames import bitmap, derive, free_name, in_bitmap, numbered
+from carwash.llm.frames import beside, bitmap, derive, free_name, in_bitmap, numbered
 from carwash.llm.words import ALPHANUMERIC, Words, mix, slices, windows
 from carwash.session import broadcast_if_small, pin
 
@@ -135,7 +135,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "t
 
     A null or empty text has no words and no hits. An item without an id marks
     words but is not listed; an item without words matches nothing. Repeated
-    rows each get their own result.
+    rows each get their own result. A result column whose name the documents use
+    gets an underscore.
     """
     items = pin(
         derive(benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")),
@@ -179,9 +180,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "t
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
     return scanned.select(number, "row", "n_words").join(found, number, "left").select(
-        "row.*", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        "row", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-    )
+    ).select(*beside("row", columns, ["n_words", "n_hit", "items"]))
 
 
 def clean_of_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -48,8 +48,10 @@ def numbered(df: DataFrame) -> tuple[DataFrame, str]:
 def derive(df: DataFrame, text: str, fields: Sequence[StructField],
            compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """``df`` with the column ``text`` replaced by ``fields``, which ``compute``
-    makes from one Arrow batch of texts at a time."""
+    makes from one Arrow batch of texts at a time. A field whose name is taken
+    gets underscores."""
     kept = [c for c in df.columns if c != text]
+    fields = [StructField(free_name(df.drop(text), f.name), f.dataType) for f in fields]
     names = kept + [f.name for f in fields]
 
     def run(batches):

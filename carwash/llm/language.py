@@ -12,7 +12,6 @@ chosen by hash, with a piece of each; every text is classified whole.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,6 @@ COMPRESSION = {
     "window_log": 17, "hash_log": 17, "chain_log": 17, "search_log": 4, "min_match": 4, "target_length": 8,
     "strategy": zstandard.STRATEGY_LAZY, "write_content_size": False, "write_checksum": False, "write_dict_id": False,
 }
-_LETTER = re.compile(r"[^\W\d_]")
 _STEPS = 1 << 20
 
 FIELDS = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("sure", BooleanType())]
@@ -90,7 +88,7 @@ class Classifier:
 
     def __call__(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score from 0 to 1, and whether the margin is wide enough."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         data = text.lower().encode()
         blocks = [data[i:i + BLOCK] for i in range(0, len(data), BLOCK)]
@@ -108,7 +106,8 @@ def identify(texts: DataFrame, dictionaries: dict[str, bytes], text: str = "text
     """``texts`` with ``lang_pred``, ``score`` and ``sure`` in place of the text.
 
     A null text or one without a letter is ``und`` with score 0. Ties go to the
-    language that comes first by name. Without dictionaries all are ``und``."""
+    language that comes first by name. Without dictionaries all are ``und``. A
+    result column whose name the texts use gets an underscore."""
     shared = texts.sparkSession.sparkContext.broadcast(dictionaries)
 
     def compute(column: pa.Array) -> list[pa.Array]:

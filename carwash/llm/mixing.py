@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carwash.llm.frames import free_name, numbered
+from carwash.llm.frames import beside, free_name, numbered
 from carwash.session import broadcast_if_small, pin
 
 LEVELS = ["domain", "lang", "source"]
@@ -75,7 +75,8 @@ def mix_sources(documents: DataFrame, tokens: Column, levels: list[str], weigh:
     null is a value like any other. ``share``: tokens wanted, as a share of those
     there are. The last document of a prefix is taken if half of it fits, so a
     leaf misses its budget by at most half a document. Rows without tokens come along where the budget allows; repeated rows are rows of
-    their own. A leaf with a budget above its tokens repeats documents.
+    their own. A leaf with a budget above its tokens repeats documents. If the
+    documents have a column ``epoch``, the new one is ``epoch_``.
     """
     held = free_name(documents, "document")
     rows, number = numbered(documents.select(
@@ -93,7 +94,7 @@ def mix_sources(documents: DataFrame, tokens: Column, levels: list[str], weigh:
             epochs.append((leaf, epoch, float(min(left, size)), left >= size, 1 + count // BUCKET_ROWS))
             left, epoch = left - size, epoch + 1
     if not epochs:
-        return documents.withColumn("epoch", F.lit(0)).limit(0)
+        return rows.select(held, F.lit(0).alias("epoch")).limit(0).select(*beside(held, documents.columns, ["epoch"]))
     wanted = spark.createDataFrame(epochs, rows.select(
         "leaf", F.lit(0).alias("epoch"), F.lit(0.0).alias("budget"), F.lit(True).alias("whole"), F.lit(0).alias("buckets")
     ).schema)
@@ -119,7 +120,7 @@ def mix_sources(documents: DataFrame, tokens: Column, levels: list[str], weigh:
         .where("spent + tokens / 2 <= budget").select(number, "epoch")
     )
     chosen = drawn.where("whole").select(number, "epoch").union(inside).union(border)
-    return rows.select(number, held).join(chosen, number).select(f"{held}.*", "epoch")
+    return rows.select(number, held).join(chosen, number).select(*beside(held, documents.columns, ["epoch"]))
 
 
 #: Documents up to so many characters are of this domain.

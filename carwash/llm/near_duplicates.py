@@ -11,6 +11,9 @@ near each other, not all pairs. Components of the links are the groups.
 
 The trees are fitted on a sample of at most ``SAMPLE`` fingerprints; all
 fingerprints go through them, and the result does not depend on the sample.
+These trees stay shallow: of more than two million fingerprints, leaves hold
+more than ``LEAF``, and the task that has a leaf splits it further by trees of
+its own. So the cost of routing a fingerprint doesn't grow with the corpus.
 A dense cluster cannot fill a leaf without bound, since its fingerprints are
 distinct and few differ from each other in so few bits.
 """
@@ -28,13 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from carwash.llm.components import components
-from carwash.llm.frames import derive, numbered
+from carwash.llm.frames import beside, derive, numbered
 from carwash.session import broadcast_if_small, pin
 
 SHINGLE = 4
 MAX_BITS = 4
 SAMPLE = 1 << 15
 LEAF = 2048
+FIRST_LEAVES = 1024  # of each tree at most, so that the sample decides every split by enough fingerprints
 PARTS = (0x00000000001FFFFF, 0x000007FFFFE00000, 0xFFFFF80000000000)
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _BLOCK = 1 << 16
@@ -83,16 +87,17 @@ def _distance(x: np.ndarray, vantage: np.uint64, part: np.uint64) -> np.ndarray:
 
 
 class Forest:
-    """One vantage-point tree for each part of the fingerprint."""
+    """One vantage-point tree for each part of the fingerprint, whose leaves are
+    to hold about ``leaf`` of ``total`` fingerprints."""
 
-    def __init__(self, sample: np.ndarray, total: int, radius: int = MAX_BITS // len(PARTS)):
-        self.radius, self.leaves = radius, 0
+    def __init__(self, sample: np.ndarray, total: int, radius: int = MAX_BITS // len(PARTS), leaf: int = LEAF):
+        self.radius, self.leaves, self.leaf = radius, 0, leaf
         self.scale = total / max(1, len(sample))
         self.random = np.random.default_rng(7)
         self.trees = [(np.uint64(part), self._grow(sample, np.uint64(part))) for part in PARTS]
 
     def _grow(self, x: np.ndarray, part: np.uint64) -> Node:
-        if len(x) * self.scale > LEAF and len(x) > 8:
+        if len(x) * self.scale > self.leaf and len(x) > 8:
             vantage = x[self.random.integers(len(x))]
             counts = np.bincount(_distance(x, vantage, part), minlength=66).cumsum()
             inner = np.append(counts[self.radius:], [len(x)] * self.radius).astype(float)
@@ -146,12 +151,25 @@ def near_links(x: np.ndarray, max_bits: int = MAX_BITS) -> tuple[np.ndarray, np.
     return x[linked], x[group[linked]]
 
 
+def leaf_links(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``near_links`` of a leaf. One well above ``LEAF`` is first split by trees
+    fitted on all it holds."""
+    if len(x) <= 2 * LEAF:
+        return near_links(x)
+    leaves, members = Forest(x, len(x)).route(x)
+    order = np.argsort(leaves, kind="stable")
+    parts = np.split(members[order], np.flatnonzero(np.diff(leaves[order])) + 1)
+    found = [near_links(np.unique(part)) for part in parts]
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
 def fingerprint_groups(prints: DataFrame) -> DataFrame:
     """``fingerprint`` and ``group`` for the distinct fingerprints of ``prints``
     that lie near another one; all others are groups of their own."""
     total = prints.count()
     sample = [r[0] for r in prints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE).collect()]
-    forest = prints.sparkSession.sparkContext.broadcast(Forest(np.array(sample, np.int64).view(np.uint64), total))
+    forest = Forest(np.array(sample, np.int64).view(np.uint64), total, leaf=max(LEAF, total // FIRST_LEAVES))
+    forest = prints.sparkSession.sparkContext.broadcast(forest)
 
     def route(batches):
         for batch in batches:
@@ -160,7 +178,7 @@ def fingerprint_groups(prints: DataFrame) -> DataFrame:
                                              names=["leaf", "fingerprint"])
 
     def link(leaf: pd.DataFrame) -> pd.DataFrame:
-        a, b = near_links(leaf["fingerprint"].to_numpy().view(np.uint64))
+        a, b = leaf_links(leaf["fingerprint"].to_numpy().view(np.uint64))
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     links = pin(
@@ -175,18 +193,19 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
     and ``component_id``, the smallest ``key`` reachable over links.
 
     Null and empty texts have fingerprint 0. Repeated rows and keys each get
-    their row. A null key never names a component that has another key.
+    their row. A null key never names a component that has another key. A result
+    column whose name the documents use gets an underscore.
     """
-    rows = pin(derive(documents, text, [StructField("fingerprint", LongType())], fingerprints))
-    prints = pin(rows.groupBy("fingerprint").agg(F.min(key).alias("least")))
+    others = [c for c in documents.columns if c != text]
+    held = documents.select(F.struct(*others).alias("row"), F.col(key).alias("own"), F.col(text).alias("text"))
+    rows = pin(derive(held, "text", [StructField("fingerprint", LongType())], fingerprints))
+    prints = pin(rows.groupBy("fingerprint").agg(F.min("own").alias("least")))
     groups = pin(fingerprint_groups(prints.select("fingerprint")))
     grouped = prints.join(groups, "fingerprint")
     least = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
     named = grouped.join(least, "group").select("fingerprint", "component_id")
     alone = prints.join(groups, "fingerprint", "left_anti").select("fingerprint", F.col("least").alias("component_id"))
-    return rows.join(named.union(alone), "fingerprint").select(
-        *[c for c in documents.columns if c != text], "fingerprint", "component_id"
-    )
+    return rows.join(named.union(alone), "fingerprint").select(*beside("row", others, ["fingerprint", "component_id"]))
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carwash.llm.frames import free_name
 from carwash.session import pin
 
 SPACE = "[\\x20\\x09-\\x0D]+"
@@ -75,7 +76,8 @@ def _repeated(grams: Column) -> Column:
 
 def measure(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with the counts that the rules read, all long. A null text
-    counts like an empty one."""
+    counts like an empty one. A column of the documents with the name of a count
+    is kept with an underscore."""
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.filter(F.split(body, SPACE), lambda w: w != "")
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
@@ -97,6 +99,8 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
         "n_dup_lines": F.size("lines_") - F.size(F.array_distinct("lines_")),
         "n_repeat_words": _repeated(F.col("grams_")),
     }
+    for name in [c for c in documents.columns if c.lower() in counts]:
+        documents = documents.withColumnRenamed(name, free_name(documents, name))
     return (
         documents.withColumns({"words_": words, "lines_": lines}).withColumn("hashes_", hashes)
         .withColumn("grams_", grams).withColumns({k: v.cast("long") for k, v in counts.items()})

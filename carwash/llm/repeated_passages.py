@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
-from carwash.llm.frames import bitmap, derive, filter_bits, in_bitmap
+from carwash.llm.frames import beside, bitmap, derive, filter_bits, in_bitmap
 from carwash.llm.words import SPACED, Words, mix, slices, text_bytes, windows
 from carwash.session import pin
 
@@ -154,6 +154,7 @@ def without_repeated_passages(documents: DataFrame, text: str = "text", key: str
     that share a key count as one document: a window at the same start in both
     is not earlier in either. Rows with a null key come after all others, each
     as a document of its own; they are written once, so that their order holds.
+    A result column whose name the documents use gets an underscore.
     """
     placed = documents.select(F.struct(*[c for c in documents.columns if c != text]).alias("row"),
                               F.col(key).cast("long").alias("place"), F.col(text).alias("text"))
@@ -170,7 +171,7 @@ def without_repeated_passages(documents: DataFrame, text: str = "text", key: str
     fields = [StructField("n_words", LongType()), StructField("n_removed", LongType()),
               StructField("kept_text", StringType())]
     return derive(joined, "both", fields, lambda both: _keep(both.field(0), both.field(1), bits.value)) \
-        .select("row.*", *[f.name for f in fields])
+        .select(*beside("row", [c for c in documents.columns if c != text], [f.name for f in fields]))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ each link of the longest chain, so no conversation has to fit into one task.
 from __future__ import annotations
 
 import json
+import math
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,14 +24,21 @@ from carwash.llm.frames import derive
 from carwash.session import pin
 
 RESULT = "$result"
+_SURROGATE = re.compile("[\ud800-\udfff]")
 _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
 FIELDS = [StructField("needs", ArrayType(StringType())), StructField("errors", ArrayType(StringType())),
           StructField("json", StringType())]
 
 
-def _has_type(value, kind: str) -> bool:
+def _is_number(value) -> bool:
+    return isinstance(value, (int, float)) and not isinstance(value, bool)
+
+
+def _has_type(value, kind: str | list[str]) -> bool:
+    if isinstance(kind, list):
+        return any(_has_type(value, k) for k in kind)
     if kind in ("number", "integer"):
-        return not isinstance(value, bool) and isinstance(value, (int, float)) and (kind == "number" or value == int(value))
+        return _is_number(value) and (kind == "number" or value == int(value))
     return isinstance(value, _TYPES[kind])
 
 
@@ -40,13 +49,14 @@ def problems(value, schema: dict, path: str = "arguments") -> list[str]:
     if isinstance(value, dict) and value.keys() == {RESULT}:
         return []
     if "type" in schema and not _has_type(value, schema["type"]):
-        return [f"{path}: not of type {schema['type']}"]
+        kinds = schema["type"]
+        return [f"{path}: not of type {' or '.join(kinds) if isinstance(kinds, list) else kinds}"]
     found = []
     if "enum" in schema and value not in schema["enum"]:
         found.append(f"{path}: not an allowed value")
-    if "minimum" in schema and value < schema["minimum"]:
+    if "minimum" in schema and _is_number(value) and value < schema["minimum"]:
         found.append(f"{path}: below {schema['minimum']}")
-    if "maximum" in schema and value > schema["maximum"]:
+    if "maximum" in schema and _is_number(value) and value > schema["maximum"]:
         found.append(f"{path}: above {schema['maximum']}")
     if isinstance(value, list) and "items" in schema:
         for i, item in enumerate(value):
@@ -73,7 +83,20 @@ def references(value) -> set[str]:
 
 def canonical(value) -> str:
     """JSON with sorted keys, no spaces and no escapes that aren't needed."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _writable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
+
+
+def _writable(text: str) -> str:
+    """``text`` with halves of surrogate pairs, which UTF-8 lacks, as JSON escapes."""
+    return _SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def _finite(number: str) -> float:
+    """A number of the arguments; JSON allows more than a double can hold."""
+    value = float(number)
+    if math.isinf(value):
+        raise OverflowError(number)
+    return value
 
 
 def _no_constant(name: str):
@@ -85,12 +108,14 @@ def describe(call_id: str | None, tool: str | None, arguments: str | None, resul
     """Needed calls, errors and canonical JSON of one call."""
     errors, needs = [], set()
     try:
-        value = json.loads(arguments or "{}", parse_constant=_no_constant)
+        value = json.loads(arguments or "{}", parse_constant=_no_constant, parse_float=_finite)
         needs = references(value)
         errors += problems(value, schemas[tool]) if tool in schemas else ["tool: not known"]
-    except (ValueError, RecursionError):
-        value, errors = arguments, ["arguments: not JSON"]
-    return sorted(needs), errors, canonical({"id": call_id, "name": tool, "arguments": value, "result": result})
+        text = canonical({"id": call_id, "name": tool, "arguments": value, "result": result})
+    except (ValueError, RecursionError, OverflowError) as problem:
+        needs, errors = set(), ["arguments: number too large" if isinstance(problem, OverflowError) else "arguments: not JSON"]
+        text = canonical({"id": call_id, "name": tool, "arguments": arguments, "result": result})
+    return sorted(map(_writable, needs)), [_writable(e) for e in errors], text
 
 
 def _steps(calls: DataFrame) -> DataFrame:
