@@ -38,7 +38,7 @@ from carwash.llm.tokenizers import byte_tokens, piece_tokens
 from carwash.llm.words import text_bytes
 from carwash.session import pin
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 RESULTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
