@@ -3,13 +3,14 @@
 Both sides are winnowed: of each run of ``WINDOW - GRAM + 1`` hashes of
 ``GRAM`` words the smallest is a fingerprint, so a document and an item that
 share ``WINDOW`` consecutive words share a fingerprint inside them. Each
-fingerprint carries the words around it. Documents and items are joined on the
-fingerprint and every match is extended to both sides; it counts if it reaches
-``WINDOW`` words. An item with fewer words is a single fingerprint and counts
-as a whole.
-
-A Bloom filter of fixed size over the items' fingerprints keeps those of the documents
-that cannot match from leaving their task. Items that share a passage share one
+fingerprint carries the words around it and the hashes of the windows that hold
+it. Documents and items are joined on the fingerprint and such a window, and
+every match is extended to both sides; it counts if it reaches ``WINDOW`` words.
+So a phrase of a few words that many items have, and most documents, joins
+nothing. An item with fewer words is a single fingerprint and counts as a whole.
+
+Bloom filters over the items' fingerprints and windows keep what cannot match
+from leaving its task. Items that share a passage share one
 fingerprint row with the list of their ids, and a document's matches are
 aggregated by document, so a passage held by a third of all documents adds only
 one row to each of them.
@@ -23,20 +24,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from carwash.llm.frames import beside, bitmap, derive, free_name, in_bitmap, numbered
+from carwash.llm.frames import beside, bitmap, derive, filter_bits, in_bitmap, numbered
 from carwash.llm.words import ALPHANUMERIC, Words, mix, slices, windows
 from carwash.session import broadcast_if_small, pin
 
 WINDOW = 10
 GRAM = 5
 SIDE = WINDOW - GRAM
-FILTER_BITS = 22
+FILTER_BITS = 30
+BROADCAST_ROWS = 200_000  # item windows of about 250 bytes each; more are joined by a shuffle
 
 _MATCH = StructType([
     StructField("gram", LongType()),
     StructField("at", IntegerType()),
     StructField("length", IntegerType()),
     StructField("around", ArrayType(LongType())),
+    StructField("windows", ArrayType(LongType())),
 ])
 FIELDS = [StructField("n_words", LongType()), StructField("prints", ArrayType(_MATCH))]
 
@@ -73,17 +76,38 @@ def _around(words: Words, at: np.ndarray) -> np.ndarray:
     return out
 
 
-def fingerprints(column: pa.Array, bits: np.ndarray | None, lengths: list[int] | None) -> list[pa.Array]:
-    """Number of words and fingerprints of each text. ``lengths``: of short
-    items to look for; None: the texts are the items themselves."""
-    n_words, owners, grams, ats, sizes, arounds = [], [], [], [], [], []
+def _holding(words: Words, at: np.ndarray) -> np.ndarray:
+    """Hashes of the windows that hold the gram at each position, 0 beyond the text."""
+    starts = at[:, None] - np.arange(SIDE + 1)
+    text = np.searchsorted(words.first, at, side="right") - 1
+    first, end = words.first[text], words.first[text] + words.counts[text]
+    out = words.grams(WINDOW)[np.maximum(starts, 0)]
+    out[(starts < first[:, None]) | (starts + WINDOW > end[:, None])] = 0
+    return out
+
+
+def fingerprints(column: pa.Array, filters: tuple[np.ndarray, np.ndarray] | None, lengths: list[int] | None) -> list[pa.Array]:
+    """Number of words and fingerprints of each text. ``filters``: of the
+    fingerprints and windows to look for; ``lengths``: of short items to look
+    for. Both are None if the texts are the items themselves."""
+    n_words, owners, grams, ats, sizes, arounds, holding = [], [], [], [], [], [], []
 
     def add(first: int, words: Words, at: np.ndarray, hashes: np.ndarray, size: int) -> None:
-        if bits is not None:
-            hit = in_bitmap(bits, hashes)
+        if filters is not None:
+            hit = in_bitmap(filters[0], hashes)
             at, hashes = at[hit], hashes[hit]
         if not len(at):
             return
+        if size == GRAM:
+            near = _holding(words, at)
+        else:
+            near = np.zeros((len(at), SIDE + 1), np.uint64)
+            near[:, 0] = hashes
+        if filters is not None:
+            near[~in_bitmap(filters[1], near.ravel()).reshape(near.shape)] = 0
+        hit = near.any(axis=1)
+        at, hashes = at[hit], hashes[hit]
+        holding.append(near[hit])
         text = np.searchsorted(words.first, at, side="right") - 1
         owners.append(text + first)
         grams.append(hashes)
@@ -108,15 +132,16 @@ def fingerprints(column: pa.Array, bits: np.ndarray | None, lengths: list[int] |
     owner = join(owners, np.int64)
     order = np.argsort(owner, kind="stable")
     ends = np.searchsorted(owner[order], np.arange(len(column) + 1))
-    around = (np.concatenate(arounds) if arounds else np.zeros((0, WINDOW + SIDE), np.uint64))[order].view(np.int64)
-    lists = pa.ListArray.from_arrays(
-        pa.array(np.arange(len(owner) + 1) * (WINDOW + SIDE), pa.int32()), pa.array(around.reshape(-1))
-    )
+
+    def lists(parts: list[np.ndarray], width: int) -> pa.ListArray:
+        rows = (np.concatenate(parts) if parts else np.zeros((0, width), np.uint64))[order].view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(owner) + 1) * width, pa.int32()), pa.array(rows.reshape(-1)))
+
     found = pa.StructArray.from_arrays(
         [pa.array(join(grams, np.uint64)[order].view(np.int64)), pa.array(join(ats, np.int32)[order]),
-         pa.array(join(sizes, np.int32)[order]), lists],
+         pa.array(join(sizes, np.int32)[order]), lists(arounds, WINDOW + SIDE), lists(holding, SIDE + 1)],
         fields=[pa.field("gram", pa.int64()), pa.field("at", pa.int32()), pa.field("length", pa.int32()),
-                pa.field("around", pa.list_(pa.int64()))],
+                pa.field("around", pa.list_(pa.int64())), pa.field("windows", pa.list_(pa.int64()))],
     )
     return [pa.array(join(n_words, np.int64)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)]
 
@@ -127,6 +152,11 @@ def _same_until(pairs: F.Column, size: int) -> F.Column:
     return F.when(failed == 0, F.lit(size)).otherwise(failed - 1)
 
 
+def _by_window(prints: DataFrame) -> DataFrame:
+    """A row for each different window that holds a fingerprint."""
+    return prints.withColumn("window", F.explode(F.array_distinct(F.array_remove("windows", 0)))).drop("windows")
+
+
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "text",
                       item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """For every row of ``documents``: its other columns, ``n_words``, ``n_hit``
@@ -141,24 +171,25 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "t
     items = pin(
         derive(benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")),
                "text", FIELDS, lambda column: fingerprints(column, None, None))
-        .select("item", F.explode("prints").alias("p"))
-        .groupBy("p.gram", "p.length", "p.around").agg(F.collect_set("item").alias("items"))
+        .select("item", F.explode("prints").alias("p")).select("item", "p.*").transform(_by_window)
+        .groupBy("gram", "length", "window", "around").agg(F.collect_set("item").alias("items"))
     )
     spark = documents.sparkSession
     lengths = [-r.length for r in items.where("length < 0").select("length").distinct().collect()]
-    bits = spark.sparkContext.broadcast(bitmap(items, "gram", FILTER_BITS))
+    bits = filter_bits(items.count(), FILTER_BITS)
+    filters = spark.sparkContext.broadcast((bitmap(items, "gram", bits), bitmap(items, "window", bits)))
 
     columns = [c for c in documents.columns if c != text]
     renamed = documents.select(F.struct(*columns).alias("row"), F.col(text).alias("text"))
-    scanned, number = numbered(derive(renamed, "text", FIELDS, lambda column: fingerprints(column, bits.value, lengths)))
+    scanned, number = numbered(derive(renamed, "text", FIELDS, lambda column: fingerprints(column, filters.value, lengths)))
 
-    hits = scanned.select(number, F.explode("prints").alias("p")).select(number, "p.*")
+    hits = scanned.select(number, F.explode("prints").alias("p")).select(number, "p.*").transform(_by_window)
     known = items.withColumnRenamed("around", "item_around")
     same = F.zip_with("around", "item_around", lambda a, b: (a == b) & (a != 0))
     before = _same_until(F.reverse(F.slice(same, 1, SIDE)), SIDE)
     after = _same_until(F.slice(same, SIDE + GRAM + 1, SIDE), SIDE)
     spans = (
-        hits.join(broadcast_if_small(known), ["gram", "length"])
+        hits.join(broadcast_if_small(known, BROADCAST_ROWS), ["gram", "length", "window"])
         .withColumn("before", F.when(F.col("length") < 0, F.lit(0)).otherwise(before))
         .withColumn("after", F.when(F.col("length") < 0, F.lit(0)).otherwise(after))
         .where(F.expr(f"length < 0 OR before + length + after >= {WINDOW}"))

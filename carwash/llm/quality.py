@@ -21,6 +21,8 @@ from carwash.session import pin
 
 SPACE = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "#*$%&|<>"
+#: Scripts written without spaces between words: their runs say nothing of the length of words.
+UNSPACED = "".join(f"\\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 REPEAT_WINDOW = 5
 ROUNDS = 12
 #: What is believed before any vote is seen: the share of bad documents, and how
@@ -38,7 +40,8 @@ RULES = {
     "capitals": ("n_capitals > 0.4 * n_letters", "false"),
     "repeated_lines": ("n_lines >= 5 AND n_dup_lines > 0.3 * n_lines", "false"),
     "few_distinct_words": ("n_words >= 50 AND n_distinct < 0.15 * n_words", "false"),
-    "word_length": ("word_chars < 2 * n_words OR word_chars > 15 * n_words", "word_chars BETWEEN 3 * n_words AND 10 * n_words"),
+    "word_length": ("word_chars < 2 * n_words OR word_chars - n_unspaced > 15 * n_words",
+                    "word_chars BETWEEN 3 * n_words AND 10 * n_words"),
     "letters": ("n_letters < 0.6 * word_chars", "n_letters > 0.93 * word_chars"),
 }
 
@@ -93,7 +96,8 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
         "word_chars": F.length(_without(body, " \t\n\x0b\x0c\r")),
         "n_symbols": F.length(body) - F.length(_without(body, SYMBOLS)),
         "n_marks": F.length(body) - F.length(_without(body, "!|")),
-        "n_letters": F.length(F.regexp_replace(body, "[^\\p{L}]+", "")),
+        "n_letters": F.length(F.regexp_replace(body, "[^\\p{L}\\p{M}]+", "")),
+        "n_unspaced": F.length(F.regexp_replace(body, f"[^{UNSPACED}]+", "")),
         "n_capitals": F.length(F.regexp_replace(body, "[^\\p{Lu}]+", "")),
         "n_lines": F.size("lines_"),
         "n_dup_lines": F.size("lines_") - F.size(F.array_distinct("lines_")),

@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField
 
 from carwash.llm.frames import beside, bitmap, derive, filter_bits, in_bitmap
 from carwash.llm.words import SPACED, Words, mix, slices, text_bytes, windows
-from carwash.session import pin
+from carwash.session import broadcast_if_small, pin
 
 WINDOW = 20
 PERIOD = 13
@@ -91,31 +91,56 @@ def repeated_anchors(documents: DataFrame) -> DataFrame:
     )
 
 
-def first_windows(documents: DataFrame, bits) -> DataFrame:
-    """``place``, ``lone`` and the marks of the windows that occur there first, over all
-    windows that may repeat. ``documents``: ``place`` and
-    ``lone`` (longs that order them) and ``text``."""
+def candidate_windows(documents: DataFrame, keys: list[str], bits) -> DataFrame:
+    """``hash``, ``other`` and ``start`` of all windows of ``text`` that may
+    repeat, each with the ``keys`` (longs) of its row."""
 
     def scan(batches):
         for batch in batches:
-            places, lone = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for first, _, words in slices(batch.column(2), SPACED):
+            own = [batch.column(i).to_numpy() for i in range(len(keys))]
+            for first, _, words in slices(batch.column(len(keys)), SPACED):
                 starts, hashes = _candidates(words, bits.value)
                 text = np.searchsorted(words.first, starts, side="right") - 1
                 other = Words(mix(words.hashes ^ _SECOND), words.first, words.counts).grams(WINDOW)[starts] \
                     if len(starts) else hashes
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes.view(np.int64)), pa.array(other.view(np.int64)),
-                     pa.array(places[first + text]), pa.array(lone[first + text]), pa.array((starts - words.first[text]).astype(np.int32))],
-                    names=["hash", "other", "place", "lone", "start"],
+                     pa.array((starts - words.first[text]).astype(np.int32)), *[pa.array(k[first + text]) for k in own]],
+                    names=["hash", "other", "start", *keys],
                 )
 
-    found = documents.select("place", "lone", "text").mapInArrow(
-        scan, "hash long, other long, place long, lone long, start int")
-    first = found.groupBy("hash", "other").agg(F.min(F.struct("place", "lone", "start")).alias("first"))
-    mark = F.shiftleft(F.col("first.start").cast("long"), 32).bitwiseOR(F.col("hash").bitwiseAND(F.lit(0xFFFFFFFF)))
-    return first.select("first.place", "first.lone", mark.alias("mark")).groupBy("place", "lone").agg(
-        F.collect_list("mark").alias("firsts"))
+    schema = ", ".join(["hash long", "other long", "start int", *[f"{k} long" for k in keys]])
+    return documents.select(*keys, "text").mapInArrow(scan, schema)
+
+
+def reused_keys(documents: DataFrame) -> DataFrame:
+    """``place`` and ``lone`` of the keys that differing texts share."""
+    content = documents.where("lone = 0").select("place", "lone", F.xxhash64("text").alias("content"))
+    return content.groupBy("place", "lone").agg(F.min("content").alias("a"), F.max("content").alias("b")) \
+        .where("a != b").select("place", "lone")
+
+
+def first_windows(documents: DataFrame, reused: DataFrame, bits) -> DataFrame:
+    """``place``, ``lone``, ``content`` and the marks of the windows that occur
+    there first, over all windows that may repeat. ``documents``: ``place`` and
+    ``lone`` (longs that order them), ``content`` and ``text``.
+
+    Texts that share a key have a list each, told apart by ``content``, so a key
+    on any number of rows makes no long list. Their windows are looked up one by
+    one among the first ones."""
+    first = candidate_windows(documents, ["place", "lone"], bits).groupBy("hash", "other").agg(
+        F.min(F.struct("place", "lone", "start")).alias("first")).select("hash", "other", "first.*")
+    mark = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("hash").bitwiseAND(F.lit(0xFFFFFFFF))).alias("mark")
+    lists = lambda marks: marks.groupBy("place", "lone", "content").agg(F.collect_list("mark").alias("firsts"))
+    if reused.isEmpty():
+        return lists(first.select("place", "lone", F.lit(0).cast("long").alias("content"), mark))
+    first = pin(first)
+    keys = broadcast_if_small(reused)
+    single = first.join(keys, ["place", "lone"], "left_anti").select("place", "lone", F.lit(0).cast("long").alias("content"), mark)
+    texts = documents.join(keys, ["place", "lone"], "left_semi").dropDuplicates(["place", "lone", "content"])
+    shared = candidate_windows(texts, ["place", "lone", "content"], bits).join(
+        first.join(keys, ["place", "lone"], "left_semi"), ["hash", "other", "place", "lone", "start"])
+    return lists(single.union(shared.select("place", "lone", "content", mark)))
 
 
 def _keep(texts: pa.Array, firsts: pa.Array, bits: np.ndarray) -> list[pa.Array]:
@@ -164,8 +189,13 @@ def without_repeated_passages(documents: DataFrame, text: str = "text", key: str
     context = documents.sparkSession.sparkContext
     anchors = pin(repeated_anchors(placed))
     bits = context.broadcast(bitmap(anchors, "anchor", filter_bits(anchors.count(), FILTER_BITS)))
-    firsts = pin(first_windows(placed, bits))
-    joined = placed.join(firsts, ["place", "lone"], "left").select(
+    reused, content = pin(reused_keys(placed)), F.lit(0).cast("long")
+    if not reused.isEmpty():
+        placed = placed.join(broadcast_if_small(reused.withColumn("shared", F.lit(True))), ["place", "lone"], "left")
+        content = F.when(F.col("shared"), F.xxhash64("text")).otherwise(content)
+    placed = placed.withColumn("content", content)
+    firsts = pin(first_windows(placed, reused, bits))
+    joined = placed.join(firsts, ["place", "lone", "content"], "left").select(
         "row", F.struct("text", F.coalesce("firsts", F.array().cast("array<long>")).alias("firsts")).alias("both")
     )
     fields = [StructField("n_words", LongType()), StructField("n_removed", LongType()),

@@ -9,7 +9,8 @@ speaks most for it, and clean texts by their words, the most misleading first.
 
 Trained, the machine is one weight for each subsequence, so a text is scored by
 table look-ups over its bytes; its most suspicious word decides. The machine is
-fitted on about ``LEARN_TEXTS`` texts of each label; every text is scored whole.
+fitted on about ``LEARN_TEXTS`` texts of each label, or fewer if they are long:
+no text is added once ``LEARN_BYTES`` are reached. Every text is scored whole.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
@@ -26,6 +27,7 @@ from carwash.llm.frames import derive
 from carwash.llm.words import SPACED, text_bytes
 
 LEARN_TEXTS = 3000
+LEARN_BYTES = 16 << 20  # of the texts of one label
 LANDMARKS = 128
 REACH = 6  # bytes from the first to the last letter of a subsequence
 DECAY = 0.6  # for each byte of that distance
@@ -227,16 +229,23 @@ def _score(column: pa.Array, machine: Machine) -> list[pa.Array]:
 def learn_toxicity(texts: DataFrame, labels: DataFrame, key: str = "doc_id") -> Machine:
     """A machine from ``text`` and the ``toxic`` (0 or 1) that ``labels`` has for
     its key, where both are set. Of each label about ``LEARN_TEXTS`` texts are
-    used, those with the smallest hashes; copies count once. Labels are joined
-    to hashes, and only the chosen texts are fetched, so no text is shuffled."""
-    hashes = texts.where("text IS NOT NULL").select(key, F.xxhash64("text").alias("hash"))
+    used, those with the smallest hashes, and of these as many as keep within
+    ``LEARN_BYTES``, so that they fit on the driver; a longer text is passed over.
+    Copies count once. Labels are joined to hashes, and only the chosen texts are
+    fetched, so no text is shuffled."""
+    size = F.octet_length("text").alias("size")
+    hashes = texts.where("text IS NOT NULL").select(key, F.xxhash64("text").alias("hash"), size).where(f"size <= {LEARN_BYTES}")
     labelled = hashes.join(labels.where("toxic IN (0, 1)").select(key, "toxic"), key)
     counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     below = F.when(F.col("toxic") == 1, int(_STEPS * LEARN_TEXTS / counts.get(1, 1)) + 1) \
         .otherwise(int(_STEPS * LEARN_TEXTS / counts.get(0, 1)) + 1)
-    few = labelled.where(F.pmod("hash", F.lit(_STEPS)) < below).groupBy("toxic", "hash").agg(F.min(key).alias(key))
+    place = F.pmod("hash", F.lit(_STEPS))
+    few = labelled.where(place < below).groupBy("toxic", "hash").agg(F.min(key).alias(key), F.min("size").alias("size"))
+    filled = F.sum("size").over(Window.partitionBy("toxic").orderBy(place, "hash"))
+    few = few.withColumn("filled", filled).where(f"filled <= {LEARN_BYTES}").select("toxic", "hash", key)
     words = F.array_join(F.array_distinct(F.split("text", "\\s+")), " ")
-    chosen = texts.select(key, "text").join(F.broadcast(few), key).select("toxic", words.alias("words")).distinct().collect()
+    chosen = texts.select(key, "text").join(F.broadcast(few), key).where(F.xxhash64("text") == F.col("hash")) \
+        .select("toxic", words.alias("words")).distinct().collect()
     return train(*[sorted(r.words for r in chosen if r.toxic == label) for label in (1, 0)])
 
 

@@ -4,12 +4,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from carwash.llm.components import components
-from carwash.llm.contamination import benchmark_matches, clean_of_benchmark
+from carwash.llm.contamination import benchmark_matches, clean_of_benchmark, fingerprints
+from carwash.llm.frames import bitmap
 from carwash.llm.near_duplicates import Forest, near_duplicate_groups, near_links, simhash, without_near_duplicates
-from carwash.llm.repeated_passages import without_repeated_passages
+from carwash.llm.repeated_passages import first_windows, reused_keys, without_repeated_passages
 
 from .conftest import ODD, words
 
@@ -50,6 +53,22 @@ def test_benchmark_matches_equal_brute_force(spark, documents):
     assert sorted([(r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found], key=str) == brute_matches(docs, items)
 
 
+def test_a_phrase_of_many_items_is_not_joined(spark, documents):
+    phrase = words(0, 7)
+    items = spark.createDataFrame([(i, f"{words(100 + 20 * i, 8)} {phrase} {words(110 + 20 * i, 8)}") for i in range(60)],
+                                  "item_id long, text string")
+    prints = lambda column, filters: fingerprints(column, filters, None if filters is None else [])[1]
+    own = prints(pa.array([r.text for r in items.collect()]), None).flatten()
+    filters = []
+    for hashes in (own.field("gram"), own.field("windows").flatten()):
+        table = spark.createDataFrame([(h,) for h in hashes.to_pylist() if h], "h long")
+        filters.append(bitmap(table, "h", 20))
+    texts = [f"{words(5000 + 20 * i, 9)} {phrase} {words(6000 + 20 * i, 9)}" for i in range(40)]
+    assert len(prints(pa.array(texts), tuple(filters)).flatten()) == 0
+    found = benchmark_matches(documents(texts + [words(100, 8) + " " + phrase]).select("doc_id", "text"), items)
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in found.where("n_hit > 0").collect()} == {40: (15, ["0"])}
+
+
 def test_contaminated_documents_go_and_columns_stay(spark, documents):
     docs = documents([(1, words(0, 40)), (2, words(500, 40)), (2, words(500, 40)), (3, None)])
     benchmark = spark.createDataFrame([(1, words(5, 12))], "item_id long, text string")
@@ -142,6 +161,20 @@ def test_passage_removal_equals_brute_force(documents, shift):
     assert sorted([(r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in found.collect()], key=str) == brute_passages(docs)
 
 
+def test_texts_that_share_a_key_have_lists_of_their_own(spark, documents):
+    shared = words(9000, 30)
+    docs = [(0, f"{words(100 * i, 25)} {shared if i % 2 else words(100 * i, 25)}") for i in range(40)]
+    docs += [(0, docs[1][1])] * 3 + [(0, shared), (3, shared), (3, "x " + shared), (3, shared + " y"), (None, shared), (-1, words(100, 25))]
+    rows = documents(docs).select("doc_id", "text")
+    found = without_repeated_passages(rows)
+    assert sorted([(r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in found.collect()], key=str) == brute_passages(docs)
+    placed = rows.where("doc_id = 0").select(F.col("doc_id").alias("place"), F.lit(0).cast("long").alias("lone"), "text",
+                                             F.xxhash64("text").alias("content"))
+    bits = spark.sparkContext.broadcast(np.full(1 << 17, 255, np.uint8))  # every window may repeat
+    lists = first_windows(placed, reused_keys(placed), bits)
+    assert lists.agg(F.max(F.size("firsts"))).first()[0] <= 55
+
+
 def test_rows_without_a_key_are_documents_of_their_own(documents):
     docs = documents([(None, words(0, 30))] * 4 + [(None, words(100, 30)), ((1 << 63) - 1, words(100, 30))])
     found = without_repeated_passages(docs.select("doc_id", "text")).collect()

@@ -9,7 +9,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from carwash.llm import attention
+from carwash.llm import attention, toxicity
 from carwash.llm.language import DICTIONARY_BYTES, identify, language_identification, learn_dictionaries
 from carwash.llm.language_model import Subwords, read_vocabulary, score_texts, training_windows
 from carwash.llm.tool_calls import link_tool_calls, problems
@@ -63,6 +63,20 @@ def test_gapped_insults_are_found(spark):
     assert [r.score >= 0.5 for r in sorted(scored)] == [True] * 4 + [False] * 2
 
 
+def test_long_texts_do_not_fill_the_driver(spark, monkeypatch):
+    # "grumpfel" is an insult made up for this test.
+    rows = [(i, f"good{i} " * 20 + ("grumpfel" if i % 2 else ""), i % 2) for i in range(200)]
+    rows += [(0, "other text under a chosen key " * 90, 0), (1000, "long " * 9000, 0), (1001, None, 1)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    learned = []
+    monkeypatch.setattr(toxicity, "LEARN_BYTES", 8000)
+    monkeypatch.setattr(toxicity, "train", lambda *texts: learned.extend(texts))
+    learn_toxicity(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic").distinct())
+    by_words = {" ".join(dict.fromkeys(text.split(" "))): len(text) for _, text, _ in rows if text}
+    for own in learned:
+        assert 4000 < sum(by_words[" ".join(t.split(" "))] for t in own) <= 8000
+
+
 def test_toxicity_of_odd_texts(spark, documents):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
     nothing = learn_toxicity(empty, empty)

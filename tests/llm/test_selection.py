@@ -7,7 +7,7 @@ import zlib
 from pyspark.sql import functions as F
 
 from carwash.llm.mixing import balanced_documents, budgets, mix_sources
-from carwash.llm.quality import BASE_FAILED, good_documents, judge, measure
+from carwash.llm.quality import BASE_FAILED, RULES, good_documents, judge, measure, vote
 from carwash.llm.sharding import find_borders, shard_by_bytes, sharded_documents
 
 from .conftest import ODD, words
@@ -45,6 +45,16 @@ def test_junk_goes_and_prose_stays(documents):
     assert odd.count() == 0
 
 
+def test_no_rule_votes_against_a_script(documents):
+    texts = ["यह एक सरल वाक्य है जिसमें कोई गलती नहीं है और इसे पढ़ना आसान है",  # vowel signs are marks, not letters
+             "これは普通の日本語の文章です。単語の間に空白はありません。", "นี่คือประโยคภาษาไทยธรรมดาที่ไม่มีช่องว่างระหว่างคำ",
+             "Ein ganz gewöhnlicher Satz ohne jeden Fehler."]
+    for r in vote(measure(documents(texts))).collect():
+        assert all(r[f"vote_{name}"] >= 0 for name in RULES), r.text
+    long = vote(measure(documents(["x" * 400]))).first()
+    assert long.vote_word_length == -1
+
+
 def test_budgets_ask_siblings_first():
     sizes = {("a", "x"): 10, ("a", "y"): 1000, ("b", "z"): 1000}
     out = budgets(sizes, 400, lambda path, tokens: 1.0, max_epochs=2)
