@@ -5,8 +5,9 @@ Calls and results meet by a hash join on conversation and call id, after the
 rows of each id have been folded into one, so an id that is used over and over
 costs nothing. A call may use earlier results: ``{"$result": "<call id>"}``
 stands anywhere in its arguments. Its step is one more than that of the last
-call it waits for. Steps are found for all conversations at once, one round for
-each link of the longest chain, so no conversation has to fit into one task.
+call it waits for. Conversations are ordered in one grouped pass. Those with more
+than ``GROUP_LINKS`` calls and references need not fit into one task: their steps
+are found by joins, one round for each link of the longest chain.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ from __future__ import annotations
 import json
 import math
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from carwash.llm.frames import derive
-from carwash.session import pin
+from carwash.session import broadcast_if_small, pin
 
 RESULT = "$result"
+GROUP_LINKS = 50_000
 _SURROGATE = re.compile("[\ud800-\udfff]")
 _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
 FIELDS = [StructField("needs", ArrayType(StringType())), StructField("errors", ArrayType(StringType())),
@@ -118,9 +121,45 @@ def describe(call_id: str | None, tool: str | None, arguments: str | None, resul
     return sorted(map(_writable, needs)), [_writable(e) for e in errors], text
 
 
+def call_steps(needs: dict[str, list[str]]) -> dict[str, int]:
+    """The step of each call of a conversation, by the calls it needs. Calls that
+    wait for one that isn't there, or for themselves, have none."""
+    users, left = defaultdict(list), {call: len(own) for call, own in needs.items()}
+    for call, own in needs.items():
+        for need in own:
+            users[need].append(call)
+    steps = {call: 0 for call, n in left.items() if not n}
+    ready = list(steps)
+    for call in ready:  # grows: each call comes after all it needs, so its last need is its latest
+        for user in users[call]:
+            left[user] -= 1
+            if not left[user]:
+                steps[user] = steps[call] + 1
+                ready.append(user)
+    return steps
+
+
 def _steps(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``step`` of the calls whose chain of needs
-    ends. The others wait for a call that isn't there, or for themselves."""
+    """``conv_id``, ``call_id`` and ``step`` of the calls whose chain of needs ends."""
+    links = calls.groupBy("conv_id").agg(F.sum(F.size("needs") + 1).alias("links"))
+    large = pin(links.where(F.col("links") > GROUP_LINKS).select("conv_id"))
+    known = broadcast_if_small(large)
+    grouped = calls.join(known, "conv_id", "left_anti").groupBy("conv_id").agg(
+        F.collect_list(F.struct("call_id", "needs")).alias("calls"))
+    kind = ArrayType(StructType([StructField("call_id", StringType()), StructField("step", IntegerType())]))
+
+    def compute(column: pa.Array) -> list[pa.Array]:
+        found = [call_steps({c["call_id"]: c["needs"] for c in own}) for own in column.to_pylist()]
+        return [pa.array([[{"call_id": c, "step": n} for c, n in own.items()] for own in found],
+                         pa.list_(pa.struct([("call_id", pa.string()), ("step", pa.int32())])))]
+
+    steps = derive(grouped, "calls", [StructField("steps", kind)], compute).select("conv_id", F.inline("steps"))
+    return steps if large.isEmpty() else steps.union(_steps_by_rounds(calls.join(known, "conv_id", "left_semi")))
+
+
+def _steps_by_rounds(calls: DataFrame) -> DataFrame:
+    """The same for conversations of any size. A round settles the calls whose
+    needs were settled in earlier ones."""
     waits = calls.select("conv_id", "call_id", F.explode("needs").alias("need"))
     done = pin(calls.where(F.size("needs") == 0).select("conv_id", "call_id", F.lit(0).alias("step")))
     steps, todo = [done], pin(waits.withColumn("ready", F.lit(None).cast("int")))
@@ -136,7 +175,7 @@ def _steps(calls: DataFrame) -> DataFrame:
     out = steps[0]
     for more in steps[1:]:
         out = out.union(more)
-    return out
+    return out.select("conv_id", "call_id", "step")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:

@@ -9,7 +9,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from carwash.llm import attention, toxicity
+from carwash.llm import attention, tool_calls, toxicity
 from carwash.llm.language import DICTIONARY_BYTES, identify, language_identification, learn_dictionaries
 from carwash.llm.language_model import Subwords, read_vocabulary, score_texts, training_windows
 from carwash.llm.tool_calls import link_tool_calls, problems
@@ -157,6 +157,23 @@ def test_word_scores_equal_brute_force(documents):
     assert all(math.isfinite(r.score) and r.score < 0 for r in rows)
 
 
+def test_the_trained_model_beats_word_frequency_where_order_matters(spark):
+    chance = random.Random(12)
+    names = ["".join(chance.choices("abcdefghijklmnop", k=5)) for _ in range(40)]
+    follows = {name: chance.sample(names, 2) for name in names}
+
+    def text():
+        own = [chance.choice(names)]
+        while len(own) < 60:
+            own.append(chance.choice(follows[own[-1]]))
+        return " ".join(own)
+
+    docs = spark.createDataFrame([(i, text()) for i in range(1500)], "doc_id long, text string")
+    held_out = score_texts(docs, F.col("doc_id") % 7 != 2, read_vocabulary()).where("doc_id % 7 = 2")
+    sums = held_out.agg(F.sum("score") / F.sum("n_tokens"), F.sum("base_score") / F.sum("n_tokens")).first()
+    assert sums[0] > 0.6 * sums[1]  # a word is one of two, not of forty
+
+
 SCHEMA = {"type": "object", "required": ["q"], "additionalProperties": False,
           "properties": {"q": {"type": "string"}, "n": {"type": "integer", "minimum": 1}}}
 
@@ -185,3 +202,19 @@ def test_schema_problems():
     assert problems({"q": "x", "n": 1}, SCHEMA) == []
     assert problems({"n": 0, "m": 1}, SCHEMA) == ["arguments.q: missing", "arguments.m: not known", "arguments.n: below 1"]
     assert problems({"q": True, "n": True}, SCHEMA) == ["arguments.n: not of type integer", "arguments.q: not of type string"]
+
+
+def test_large_conversations_have_the_same_steps(spark, monkeypatch):
+    # Calls made up for this test.
+    chance, calls = random.Random(3), []
+    for conversation in range(16):
+        for i in range(6):
+            needs = chance.sample(range(max(1, i)), min(i, chance.randrange(3))) + ([chance.randrange(7)] if i == 5 else [])
+            calls.append((conversation, f"c{i}", i, "find", json.dumps({"q": [{"$result": f"c{n}"} for n in needs]})))
+    calls = spark.createDataFrame(calls, "conv_id long, call_id string, turn long, tool string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, call_id string, turn long, content string")
+    steps = lambda: sorted((r.conv_id, r.call_id, r.step) for r in link_tool_calls(calls, results, {}).collect())
+    grouped = steps()
+    assert {step for _, _, step in grouped} >= {None, 0, 1, 2}
+    monkeypatch.setattr(tool_calls, "GROUP_LINKS", 12)  # about half of these conversations are larger
+    assert steps() == grouped
