@@ -21,8 +21,9 @@ from carwash.session import pin
 
 SPACE = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "#*$%&|<>"
-#: Scripts written without spaces between words: their runs say nothing of the length of words.
-UNSPACED = "".join(f"\\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+#: Scripts written without spaces between words, whose runs say nothing of the
+#: length of words: Thai and Lao, Myanmar, Khmer, Japanese kana, Chinese characters.
+UNSPACED = "\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u9FFF"
 REPEAT_WINDOW = 5
 ROUNDS = 12
 #: What is believed before any vote is seen: the share of bad documents, and how
