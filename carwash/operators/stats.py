@@ -33,14 +33,6 @@ def group_mode(df: DataFrame, col: str, by: Sequence[str], mode_name: str = "mod
     return mode_from_counts(counts, col, "__n", by, mode_name, n_name)
 
 
-def top_value(df: DataFrame, col: str, by: Sequence[str], name: str = "typical",
-              n_name: str = "n_rows") -> DataFrame:
-    """The value of ``col`` on most rows of each group, with its count. NULL
-    does not vote; ties go to the smallest value so results never depend on
-    partitioning."""
-    return group_mode(df, col, by, name, n_name)
-
-
 def envelope(df: DataFrame, col: str, by: Sequence[str], trusted: Column,
              low: str = "min_value", high: str = "max_value") -> DataFrame:
     """Range of ``col`` per group, learned from trusted rows only."""

@@ -60,12 +60,6 @@ def force_constant(df: DataFrame, col: str, category: Column,
     return df.withColumn(col, expr)
 
 
-def in_range(df: DataFrame, col: str, low: Column, high: Column) -> DataFrame:
-    """Keep rows whose non-null ``col`` lies inside ``[low, high]``; rows with
-    no bounds (a category without a rule) are dropped."""
-    return df.where(F.col(col).between(low, high))
-
-
 def with_lookups(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, Sequence[str]]],
                  how: str = "left") -> DataFrame:
     """Attach name columns of lookups by their id.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carwash.plans import cleaning
 from carwash.plans.cleaning import SNAPSHOT_DATE
 from carwash.schema import VEHICLE_COLUMNS
-from carwash.session import broadcast_if_small, job_dir, pin
+from carwash.session import broadcast_if_small, job_dir, pin, writes_results
 from carwash.sources import feed as feed_parser
 from carwash.sources.registry import Registry
 
@@ -127,6 +127,7 @@ def append_feed(feed: DataFrame, target_dir: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{target_dir}/registry")
 
 
+@writes_results
 def load_vehicle_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the feed's files to the registry, each file whole or rejected
     whole; returns the registry after the load. The working table ``registry``
@@ -139,6 +140,7 @@ def load_vehicle_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     return append_feed(reg.vehicle_feed, out_dir).select(*VEHICLE_COLUMNS)
 
 
+@writes_results
 def clean_new_registrations(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE,
                             out_dir: str | None = None) -> DataFrame:
     """Clean newly loaded feed rows with the statistics of the registry they

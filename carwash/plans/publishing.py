@@ -16,7 +16,7 @@ from carwash.plans.cleaning import REPAIRED, SNAPSHOT_DATE
 from carwash.plans.reporting import CHECKED
 from carwash.plans.validation import vehicle_foreign_keys
 from carwash.schema import PLATE_WIDTH, VEHICLE_COLUMNS, VEHICLES
-from carwash.session import broadcast_if_small, job_dir, pin
+from carwash.session import broadcast_if_small, job_dir, pin, writes_results
 from carwash.sources.registry import Registry
 
 KEY = VEHICLES.key
@@ -87,6 +87,7 @@ def key_conflict_resolution(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_D
         *VEHICLE_COLUMNS, "n_invalid", (F.col("preference") == F.col("best")).alias("kept"))
 
 
+@writes_results
 def publish_conforming_registry(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE,
                                 out_dir: str | None = None) -> DataFrame:
     """Publish the cleaned registry with every declared constraint holding:
@@ -105,10 +106,9 @@ def publish_conforming_registry(spark: SparkSession, data_dir: str, as_of=SNAPSH
     causes = [F.when(fault, F.lit(f"{c}: {what}")) for c in VEHICLE_COLUMNS for what, fault in faults(c, "after")]
     causes.append(F.when(F.char_length("plate_number") > PLATE_WIDTH, F.lit("plate_number: too long")))
     twice = repeated_keys(reg).select(KEY, F.lit(True).alias("twice"))
-    rows = pin(judged(reg.vehicles, reg, as_of).select(
-        *VEHICLE_COLUMNS, F.array_compact(F.array(*causes)).alias("reasons"), preference().alias("preference"),
-        F.monotonically_increasing_id().alias("row"),
-    ).join(broadcast_if_small(twice), KEY, "left"))
+    rows = pin(judged(reg.vehicles, reg, as_of).join(broadcast_if_small(twice), KEY, "left").select(
+        *VEHICLE_COLUMNS, F.array_compact(F.array(*causes)).alias("reasons"), "twice",
+        F.when(F.col("twice"), preference()).alias("preference"), F.monotonically_increasing_id().alias("row")))
     fit, rival = F.size("reasons") == 0, F.col("twice").isNotNull()
     first = pin(rows.where(fit & rival).groupBy(KEY).agg(F.min(F.struct("preference", "row")).alias("first")))
     rivals = rows.where(fit & rival).join(broadcast_if_small(first), KEY)

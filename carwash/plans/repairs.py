@@ -31,7 +31,7 @@ from carwash.operators.validate import reconcile_counts as reconcile_counts_of
 from carwash.plans import cleaning
 from carwash.plans.cleaning import REPAIRED, SNAPSHOT_DATE
 from carwash.schema import VEHICLE_COLUMNS
-from carwash.session import broadcast_if_small, job_dir, pin
+from carwash.session import broadcast_if_small, drop_pinned, job_dir, pin, pinned_tables, writes_results
 from carwash.sources.registry import Registry
 
 
@@ -89,6 +89,7 @@ def repair_model_year(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE) -
     return repair_year(reg.vehicles, env, as_of)
 
 
+@writes_results
 def clean_registry(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE,
                    out_dir: str | None = None) -> DataFrame:
     """Flagship: copy the raw registry and repair plate, doors, displacement
@@ -129,10 +130,10 @@ def clean_until_stable(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE,
     Each round is written to the shared folder, which cuts the lineage and
     lets the next round start from stored rows; the round also records per
     row whether any repaired value changed, so reaching the fixpoint needs no
-    join against the previous round. Returns the last round's rows with
-    ``rounds``, the number of rounds applied."""
-    out_dir = out_dir or job_dir(spark, "clean_until_stable")
-    reg = Registry(spark, data_dir)
+    join against the previous round. A round is deleted once the next one is
+    written; with ``out_dir`` all are kept there, as ``round_1`` and so on.
+    Returns the last round's rows with ``rounds``, the number of rounds applied."""
+    reg, earlier = Registry(spark, data_dir), set(pinned_tables)
     current = reg.vehicles.select(*VEHICLE_COLUMNS)
     rounds = 0
     for k in range(1, max_rounds + 1):
@@ -140,8 +141,10 @@ def clean_until_stable(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE,
         changed = F.lit(False)
         for c in REPAIRED:
             changed = changed | ~F.col(c).eqNullSafe(F.col(f"raw_{c}"))
-        written = write_table(audited.select(*VEHICLE_COLUMNS, changed.alias("__changed")),
-                              f"{out_dir}/round_{k}")
+        audited = audited.select(*VEHICLE_COLUMNS, changed.alias("__changed"))
+        written = write_table(audited, f"{out_dir}/round_{k}") if out_dir else pin(audited)
+        used = [path for path in pinned_tables if path not in earlier]
+        drop_pinned(spark, used if out_dir else used[:-1])
         rounds = k
         current = written.select(*VEHICLE_COLUMNS)
         if written.where(F.col("__changed")).limit(1).count() == 0:

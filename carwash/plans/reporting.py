@@ -20,7 +20,7 @@ from carwash.operators.update import with_lookups
 from carwash.plans import cleaning
 from carwash.plans.cleaning import ACTIONS, REPAIRED, SNAPSHOT_DATE
 from carwash.schema import VEHICLE_COLUMNS
-from carwash.session import broadcast_if_small, job_dir, pin
+from carwash.session import broadcast_if_small, job_dir, pin, writes_results
 from carwash.sources.registry import Registry
 
 CHECKED = ("num_doors", "engine_displacement_cc", "model_year")
@@ -192,6 +192,7 @@ def cleaning_change_log(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE)
     return changed_values(audited(spark, data_dir, as_of))
 
 
+@writes_results
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE,
                             out_dir: str | None = None) -> DataFrame:
     """Split the cleaned registry into rows fit to publish and a quarantine of
@@ -208,6 +209,7 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_D
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
+@writes_results
 def publish_quality_reports(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE,
                             out_dir: str | None = None) -> DataFrame:
     """Clean the registry once, then build and write the three dashboard
@@ -226,6 +228,7 @@ def publish_quality_reports(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_D
     return spark.read.parquet(f"{out_dir}/report_quality_impact")
 
 
+@writes_results
 def verify_cleaned_registry(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE,
                             out_dir: str | None = None) -> DataFrame:
     """Check a cleaned registry: per class name, rows, door extremes and

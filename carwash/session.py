@@ -11,18 +11,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Largest row count a table may have to be shipped to every executor. Lookups
-# and learned statistics are far below it; anything larger is joined by a
-# shuffle, with adaptive execution splitting skewed partitions.
+# Largest number of rows, and of bytes in them, a table may have to be shipped to
+# every executor. Lookups and learned statistics are far below both; anything
+# larger is joined by a shuffle, with adaptive execution splitting skewed
+# partitions.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -69,6 +73,18 @@ def temporary_pins(spark: SparkSession) -> Iterator[None]:
         drop_pinned(spark, [path for path in pinned_tables if path not in before])
 
 
+def writes_results(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job whose result is read from tables it has written by the time it
+    returns, so that the tables it pinned on the way are deleted."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with temporary_pins(spark):
+            return job(spark, *args, **kwargs)
+
+    return run
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and return the
     written table, cutting its lineage.
@@ -92,32 +108,47 @@ def spread(df: DataFrame) -> DataFrame:
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
-_checked_rows: dict[tuple, int] = {}
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row of ``df`` takes: 8 for each plain value, the
+    length of texts, and the length as JSON of arrays, maps and structs."""
+    size = F.lit(8 * len(df.columns)).cast("long")
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.coalesce(F.octet_length(value), F.lit(0))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size += F.coalesce(F.octet_length(F.to_json(F.struct(value))), F.lit(0))
+    return size
+
+
+_measured: dict[tuple, tuple[int, int]] = {}
 
 
-def bounded_rows(df: DataFrame, max_rows: int) -> int:
-    """Rows of ``df``, counted up to ``max_rows + 1``. For a plan over files
-    the count is kept per logical plan and file list, so a lookup read by
-    several operators of one job is counted once."""
+def bounded_size(df: DataFrame, max_rows: int) -> tuple[int, int]:
+    """Rows of ``df`` and their bytes, looking at ``max_rows + 1`` rows at most.
+    For a plan over files the result is kept per logical plan and file list, so
+    a lookup read by several operators of one job is measured once."""
     files = tuple(sorted(df.inputFiles()))
-    if not files:
-        return df.limit(max_rows + 1).count()
     key = (df.semanticHash(), files, max_rows)
-    if key not in _checked_rows:
-        _checked_rows[key] = df.limit(max_rows + 1).count()
-    return _checked_rows[key]
+    if files and key in _measured:
+        return _measured[key]
+    sizes = df.select(row_bytes(df).alias("size")).limit(max_rows + 1)
+    found = sizes.agg(F.count("size").alias("n"), F.coalesce(F.sum("size"), F.lit(0)).alias("size")).first()
+    if files:
+        _measured[key] = found["n"], found["size"]
+    return found["n"], found["size"]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                       bound_by: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap
-    on a pinned statistics table or a lookup. ``bound_by`` names a table
-    whose row count bounds ``df``'s (a map derived from a lookup has at most
-    the lookup's rows), to check the source instead. A larger table is
-    returned as it is and joined by a shuffle, with adaptive execution
-    splitting skewed partitions.
+                       bound_by: DataFrame | None = None, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows and
+    ``max_bytes`` bytes.
+
+    At most ``max_rows + 1`` rows are measured, so the check stays cheap on a
+    pinned statistics table or a lookup. ``bound_by`` names a table whose size
+    bounds ``df``'s (a map derived from a lookup has at most the lookup's rows),
+    to measure the source instead. A larger table is returned as it is and
+    joined by a shuffle, with adaptive execution splitting skewed partitions.
     """
-    n = bounded_rows(bound_by if bound_by is not None else df, max_rows)
-    return F.broadcast(df) if n <= max_rows else df
+    rows, size = bounded_size(bound_by if bound_by is not None else df, max_rows)
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df

@@ -2,7 +2,10 @@
 their bound, pinned tables keep rows and cut lineage, and written tables go
 under the shared folder."""
 
-from carwash.session import broadcast_if_small, job_dir, pin, shared_dir
+import os
+
+from carwash.plans import publishing, repairs, reporting
+from carwash.session import bounded_size, broadcast_if_small, job_dir, pin, pinned_tables, shared_dir
 
 
 def join_plan(spark, small, max_rows, bound_by=None):
@@ -37,3 +40,26 @@ def test_job_folders_are_fresh_and_under_the_shared_folder(spark):
     root = shared_dir(spark)
     a, b = job_dir(spark, "x"), job_dir(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_few_rows_with_long_values_are_not_broadcast(spark):
+    texts = spark.createDataFrame([(1, "x" * 5000), (2, None)], "k long, text string")
+    lists = spark.createDataFrame([(1, list(range(1000))), (2, None)], "k long, numbers array<int>")
+    for df in texts, lists:
+        rows, size = bounded_size(df, 10)
+        assert rows == 2 and 3000 < size < 6000
+        hinted = lambda limit: broadcast_if_small(df, max_bytes=limit)._jdf.queryExecution().logical().toString()
+        assert "broadcast" in hinted(6000) and "broadcast" not in hinted(3000)
+    assert bounded_size(texts.limit(0), 10) == (0, 0)
+
+
+def test_finished_jobs_leave_no_pinned_tables(spark, sf0001):
+    before, folder = list(pinned_tables), f"{shared_dir(spark)}/carwash/pinned"
+    stored = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    for job in repairs.clean_registry, reporting.quarantine_invalid_rows, publishing.publish_conforming_registry:
+        assert job(spark, sf0001).count() > 0
+        assert pinned_tables == before
+    last = repairs.clean_until_stable(spark, sf0001)
+    kept = [path for path in pinned_tables if path not in before]
+    assert len(kept) == 1 and all(kept[0] in file for file in last.inputFiles())
+    assert set(os.listdir(folder)) - stored == {os.path.basename(kept[0])}
