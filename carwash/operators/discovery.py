@@ -118,16 +118,17 @@ def candidate_keys(df: DataFrame, most: int = MAX_KEY_COLUMNS) -> list[tuple[str
 MIN_GROUP = 10  # rows of a determinant value that count as evidence
 MIN_SUPPORT = 50  # per cent of all rows that have such a value
 MAX_EXCEPTIONS = 5  # per cent of these that may break the rule
+TRIALS = ((0, 0), (1, 3), (4, 7))  # sixteenths of the different rows, looked at one after another before all are
 
 
-def _set_counts(df: DataFrame, columns: Sequence[str], sets: Sequence[tuple[int, ...]]) -> DataFrame:
+def _set_counts(folded: DataFrame, sets: Sequence[tuple[int, ...]]) -> DataFrame:
     """Rows ``n`` for every set's combinations of values: ``at`` is the set's
-    index, ``v0`` to ``v2`` are the values (null beyond the set)."""
-    values = F.array(*[F.col(c).cast("long") for c in columns])
+    index, ``v0`` to ``v2`` are the values (null beyond the set). ``folded`` has
+    the values ``v`` of all columns and the number ``n`` of rows with them."""
     members = F.array(*[F.struct(*[F.lit(s[i] if i < len(s) else -1).alias(f"m{i}") for i in range(3)]) for s in sets])
-    entries = df.select(values.alias("v")).select("v", F.posexplode(members).alias("at", "m"))
+    entries = folded.select("v", "n", F.posexplode(members).alias("at", "m"))
     value = lambda i: F.when(F.col(f"m.m{i}") >= 0, F.get("v", F.col(f"m.m{i}"))).alias(f"v{i}")
-    return entries.groupBy("at", value(0), value(1), value(2)).agg(F.count(F.lit(1)).alias("n"))
+    return entries.groupBy("at", value(0), value(1), value(2)).agg(F.sum("n").alias("n"))
 
 
 def _rules(counts: DataFrame, sets: Sequence[tuple[int, ...]], wanted: set) -> list[tuple[tuple[int, ...], int, int, int]]:
@@ -159,19 +160,33 @@ def dependencies(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, str,
     are left out where one of their columns is enough; and those whose values
     have too few rows are known from the first level's counts, so that no counts
     with a third column are taken for them.
+
+    Equal rows are counted once for all sets. All rows have at least as many
+    exceptions as separate parts of them together, so most pairs are refuted by
+    some of the rows, and only the others are counted over all.
     """
-    df = spread(df.select(*columns))
-    total = df.count()
+    names = [f"c{i}" for i in range(len(columns))]
+    folded = pin(df.select(*[F.col(c).cast("long").alias(n) for c, n in zip(columns, names)]).groupBy(*names)
+                 .agg(F.count(F.lit(1)).alias("n")).select(F.array(*names).alias("v"), "n"))
+    folded = spread(folded)
+    total = folded.agg(F.sum("n").alias("n")).first().n or 0
     holds = lambda rows, exceptions: rows > 0 and 100 * rows >= MIN_SUPPORT * total and 100 * exceptions <= MAX_EXCEPTIONS * rows
     index = range(len(columns))
     pairs = list(combinations(index, 2))
-    counts = pin(_set_counts(df, columns, pairs))
+    counts = pin(_set_counts(folded, pairs))
     rules = [r for r in _rules(counts, pairs, {((x,), y) for x in index for y in index if x != y}) if holds(*r[2:])]
-    enough = {pairs[r["at"]] for r in counts.where(F.col("n") >= MIN_GROUP).groupBy("at").agg(F.sum("n").alias("n")).collect()
+    enough = {pairs[r["at"]]: r.n for r in counts.where(F.col("n") >= MIN_GROUP).groupBy("at").agg(F.sum("n").alias("n")).collect()
               if 100 * r.n >= MIN_SUPPORT * total}
     simple = {(d[0], a) for d, a, *_ in rules}
     wanted = {(d, a) for d in enough for a in index if a not in d and not any((x, a) in simple for x in d)}
-    triples = sorted({tuple(sorted((*d, a))) for d, a in wanted})
-    if triples:
-        rules += [r for r in _rules(_set_counts(df, columns, triples), triples, wanted) if holds(*r[2:])]
+    triples = lambda: sorted({tuple(sorted((*d, a))) for d, a in wanted})
+    known = dict.fromkeys(wanted, 0)
+    for first, last in TRIALS:
+        if wanted:
+            some = folded.where(F.pmod(F.xxhash64("v"), F.lit(16)).between(first, last))
+            for d, a, _, exceptions in _rules(_set_counts(some, triples()), triples(), wanted):
+                known[d, a] += exceptions
+            wanted = {(d, a) for d, a in wanted if 100 * known[d, a] <= MAX_EXCEPTIONS * enough[d]}
+    if wanted:
+        rules += [r for r in _rules(_set_counts(folded, triples()), triples(), wanted) if holds(*r[2:])]
     return [(",".join(columns[i] for i in d), columns[a], rows, exceptions) for d, a, rows, exceptions in rules]

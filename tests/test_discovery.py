@@ -75,6 +75,15 @@ def test_dependencies_equal_brute_force(spark):
     assert dependencies(df.limit(0), names) == []
 
 
+def test_pairs_that_some_rows_refute_are_not_counted_over_all(spark, monkeypatch):
+    chance, asked, rules = random.Random(9), [], discovery._rules
+    rows = [(a := chance.randrange(5), b := chance.randrange(5), (a * b + a) % 7, chance.randrange(90), chance.randrange(80)) for _ in range(8000)]
+    monkeypatch.setattr(discovery, "_rules", lambda counts, sets, wanted: asked.append(set(wanted)) or rules(counts, sets, wanted))
+    found = dependencies(spark.createDataFrame(rows, "a int, b int, ab int, c int, d int"), ["a", "b", "ab", "c", "d"])
+    assert sorted(found) == brute_rules(["a", "b", "ab", "c", "d"], rows)
+    assert ((0, 1), 2) in asked[-1] and not {((0, 1), 3), ((0, 1), 4)} & asked[-1]
+
+
 def test_references_count_missing_and_used_ids(spark):
     child = spark.createDataFrame([(i % 4, 1000 + i, None) for i in range(200)] + [(77, 1, None), (None, 2, None)], "p long, q long, r long")
     parent = spark.createDataFrame([(i,) for i in (0, 1, 2, 3, 4, 5)] + [(None,), (0,)], "id long")
