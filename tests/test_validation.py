@@ -2,6 +2,8 @@
 
 from carwash.operators.stats import share_in_group
 from carwash.operators.validate import duplicate_keys, null_violations, orphans, width_violations
+from carwash.plans import validation
+from tests.small_registry import registry_folder
 
 
 def test_orphans_ignore_null_children_and_null_parents(spark):
@@ -36,3 +38,11 @@ def test_share_rounds_half_up_from_exact_fraction(spark):
     assert got[("g", 1)] == 14.38
     assert got[("h", 1)] == 12.5
     assert got[("h", 2)] == 87.5
+
+
+def test_plates_are_grouped_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(validation, "TASK_ROWS", 10)
+    plates = [{"plate_number": f"AAA{i % 30:03}"} for i in range(45)] + [{"plate_number": None}, {"vehicle_id": 1, "plate_number": "aaa-000"}]
+    found = validation.plate_collisions(spark, registry_folder(spark, plates))
+    assert sorted(map(tuple, found.collect())) == [(f"AAA{i:03}", 2, 3 if i == 0 else 2) for i in range(15)]
+    assert ", 5), REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
