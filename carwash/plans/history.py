@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carwash.plans.loading import accepted_rows
 from carwash.schema import VEHICLE_COLUMNS, VEHICLES
-from carwash.session import job_dir, pin, temporary_pins
+from carwash.session import broadcast_if_small, job_dir, pin, temporary_pins
 from carwash.sources.registry import Registry
 
 PERIOD = ("vehicle_id", "registration_date")
@@ -24,12 +24,17 @@ def intervals(rows: DataFrame) -> DataFrame:
 
     Of rows that share both, the one with the smallest other values stays,
     compared in table order with nulls last. It is found by an aggregate, so that
-    the window holds no more rows of an id than it has dates."""
+    the window holds no more rows of an id than it has dates. Only ids on several
+    rows are compared; a row with an id of its own is the latest as it stands."""
+    rows = rows.where("vehicle_id IS NOT NULL").select(*VEHICLE_COLUMNS)
+    several = broadcast_if_small(pin(rows.groupBy("vehicle_id").count().where("count > 1").select("vehicle_id")))
+    single = rows.join(several, "vehicle_id", "left_anti").withColumn("valid_to", F.lit(None).cast("date"))
     ranked = F.struct(*[F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("value")).alias(c) for c in OTHERS])
-    one = rows.where("vehicle_id IS NOT NULL").groupBy(*PERIOD).agg(F.min(ranked).alias("own"))
+    one = rows.join(several, "vehicle_id", "left_semi").groupBy(*PERIOD).agg(F.min(ranked).alias("own"))
     following = F.lead("registration_date").over(Window.partitionBy("vehicle_id").orderBy("registration_date"))
-    return one.select(*[F.col(c) if c in PERIOD else F.col(f"own.{c}.value").alias(c) for c in VEHICLE_COLUMNS],
-                      F.date_sub(following, 1).alias("valid_to"))
+    return single.unionByName(one.select(
+        *[F.col(c) if c in PERIOD else F.col(f"own.{c}.value").alias(c) for c in VEHICLE_COLUMNS],
+        F.date_sub(following, 1).alias("valid_to")))
 
 
 class RegistryHistory:
@@ -37,8 +42,10 @@ class RegistryHistory:
 
     Adding rows rewrites only the parts that hold their ids, each as a whole, so
     a stop leaves every part either as it was or with the new rows; adding the
-    rows again then completes the rest and changes nothing else. ``parts`` must
-    stay the same for a folder; choose it so that a part is a few tasks' work."""
+    rows again then completes the rest and changes nothing else. New files replace
+    a part's old ones only when all are written, so these are read meanwhile.
+    ``parts`` must stay the same for a folder; choose it so that a part is a few
+    tasks' work."""
 
     def __init__(self, spark: SparkSession, folder: str, parts: int = PARTS):
         self.spark, self.path, self.parts = spark, f"{folder}/history", parts
@@ -56,8 +63,8 @@ class RegistryHistory:
             rows = pin(rows.where("vehicle_id IS NOT NULL").select(*VEHICLE_COLUMNS, part.alias("part")))
             touched = [r.part for r in rows.select("part").distinct().collect()]  # at most ``parts``
             before = self.table().where(F.col("part").isin(touched))
-            merged = pin(intervals(before.unionByName(rows, allowMissingColumns=True)).withColumn("part", part))
-            (merged.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            merged = intervals(before.unionByName(rows, allowMissingColumns=True)).withColumn("part", part)
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("part").parquet(self.path))
 
     def as_of(self, day) -> DataFrame:
