@@ -60,6 +60,7 @@ def references(children: dict[str, tuple[DataFrame, Sequence[str]]], parents: di
 
 MAX_KEY_COLUMNS = 3
 TRIAL_ROWS = 20_000
+GROWTH = 16  # how many times more rows the sets that pass a trial are tried on next
 SETS_AT_ONCE = 40  # more would be too much code for one stage
 
 
@@ -79,36 +80,53 @@ def _repeated(df: DataFrame, sets: Iterable[tuple[str, ...]]) -> set[tuple[str,
     return found
 
 
+def _repeated_anywhere(rows: DataFrame, n: int, sets: Iterable[tuple[str, ...]], distinct: dict[str, int]) -> set[tuple[str, ...]]:
+    """Those of ``sets`` in which two of the ``n`` rows agree.
+
+    Rows that agree in a set agree in its column with the most values, so all
+    rows of a few values of that column show what as many rows taken anywhere
+    would not. Sets that pass are tried on ever more values, and last on all."""
+    sets, found, part = set(sets), set(), n // TRIAL_ROWS
+    while sets - found and part > 1:
+        telling = sorted({max(s, key=distinct.get) for s in sets - found})
+        chosen = reduce(Column.__or__, [F.pmod(F.xxhash64(c), F.lit(part)) == 0 for c in telling])
+        found |= _repeated(spread(pin(rows.where(chosen))), sorted(sets - found))
+        part //= GROWTH
+    return found | _repeated(spread(rows), sorted(sets - found))
+
+
 def candidate_keys(df: DataFrame, most: int = MAX_KEY_COLUMNS) -> list[tuple[str, ...]]:
     """All minimal sets of at most ``most`` columns in which no two different
     rows of ``df`` agree; null equals null.
 
     Sets are searched level by level, leaving out those with a key inside. Two
     rows that agree refute a key wherever they are found, so sets are first
-    tried on few rows: ``TRIAL_ROWS``, and for each almost unique column all rows
-    that share a value of it. For a set with such a column the trial is the whole
-    proof, since other rows can't agree in it; the few others that pass are
-    compared over all rows. A table of fewer than two different rows has no keys.
+    tried on ``TRIAL_ROWS`` rows, then on ever more, up to all. For a set with an
+    almost unique column all are the rows that share a value of it, since others
+    can't agree. A table of fewer than two different rows has no keys.
     """
     rows = pin(df.distinct())
     n = rows.count()
     if n < 2:
         return []
-    trial, telling = spread(rows), set()
+    trial, unique = spread(rows), set()
     if n > TRIAL_ROWS:
-        counts = rows.agg(*[F.approx_count_distinct(c).alias(c) for c in df.columns]).first()
-        telling = {c for c in df.columns if counts[c] > n / 2}
-        parts = [rows.limit(TRIAL_ROWS)]
-        for c in telling:
+        trial = spread(pin(rows.limit(TRIAL_ROWS)))
+        distinct = rows.agg(*[F.approx_count_distinct(c).alias(c) for c in df.columns]).first().asDict()
+        unique = {c for c in df.columns if distinct[c] > n / 2}
+        parts = [rows.limit(0)]
+        for c in sorted(unique):
             twice = rows.groupBy(F.col(c).alias("twice")).count().where("count > 1").select("twice")
             parts.append(rows.join(broadcast_if_small(pin(twice)), F.col(c).eqNullSafe(F.col("twice"))).drop("twice"))
-        trial = spread(pin(reduce(DataFrame.unionByName, parts).distinct()))
+        sharing = pin(reduce(DataFrame.unionByName, parts).distinct())
+        n_sharing = sharing.count()
     keys: list[tuple[str, ...]] = []
     for size in range(1, most + 1):
         open_ = [s for s in combinations(df.columns, size) if not any(set(k) <= set(s) for k in keys)]
         left = set(open_) - _repeated(trial, open_)
         if n > TRIAL_ROWS:
-            left -= _repeated(spread(rows), [s for s in open_ if s in left and not telling & set(s)])
+            left -= _repeated_anywhere(sharing, n_sharing, [s for s in left if unique & set(s)], distinct)
+            left -= _repeated_anywhere(rows, n, [s for s in left if not unique & set(s)], distinct)
         keys += [s for s in open_ if s in left]
     return keys
 

@@ -44,6 +44,24 @@ def test_keys_of_odd_tables(spark):
     assert candidate_keys(df.limit(1)) == candidate_keys(df.limit(0)) == []
 
 
+def test_only_keys_are_compared_over_all_rows(spark, monkeypatch):
+    """Rows that agree lie far apart, so the first rows refute nothing."""
+    chance = random.Random(8)
+    rows = [(i % 1000, i // 1000, *[chance.randrange(3) for _ in range(3)]) for i in range(4000)]
+    df, whole, repeated = spark.createDataFrame(rows, "a int, e int, x int, y int, z int"), set(), discovery._repeated
+
+    def watched(df, sets):
+        sets = list(sets)
+        if sets and df.count() == len(rows):
+            whole.update(sets)
+        return repeated(df, sets)
+
+    monkeypatch.setattr(discovery, "TRIAL_ROWS", 50)
+    monkeypatch.setattr(discovery, "_repeated", watched)
+    assert candidate_keys(df, most=2) == [("a", "e")]
+    assert whole == {("a", "e")}
+
+
 def brute_rules(names, rows):
     holds = {}
     for size in (1, 2):
