@@ -66,12 +66,6 @@ def _candidates(words: Words, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return starts, words.grams(WINDOW)[starts] if len(starts) else words.hashes[:0]
 
 
-def _marks(starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """A window's start in its text, with half of its hash: rows that share a
-    key but not their text are thus told apart."""
-    return (starts.astype(np.int64) << 32) | (hashes & np.uint64(0xFFFFFFFF)).astype(np.int64)
-
-
 def repeated_anchors(documents: DataFrame) -> DataFrame:
     """Hashes of the anchors that occur more than once in column ``text``."""
 
@@ -121,26 +115,32 @@ def reused_keys(documents: DataFrame) -> DataFrame:
 
 
 def first_windows(documents: DataFrame, reused: DataFrame, bits) -> DataFrame:
-    """``place``, ``lone``, ``content`` and the marks of the windows that occur
-    there first, over all windows that may repeat. ``documents``: ``place`` and
-    ``lone`` (longs that order them), ``content`` and ``text``.
+    """``place``, ``lone``, ``content`` and the hashes of the windows that no
+    document before this one holds, over all windows that may repeat.
+    ``documents``: ``place`` and ``lone`` (longs that order them), ``content``
+    and ``text``.
 
     Texts that share a key have a list each, told apart by ``content``, so a key
     on any number of rows makes no long list. Their windows are looked up one by
-    one among the first ones."""
+    one among the first ones, and only those that start earliest are listed."""
+    # Two plain minima, which need no sort, find the first document: ``lone`` is 0
+    # unless ``place`` is ``LAST``, the greatest there is.
     first = candidate_windows(documents, ["place", "lone"], bits).groupBy("hash", "other").agg(
-        F.min(F.struct("place", "lone", "start")).alias("first")).select("hash", "other", "first.*")
-    mark = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("hash").bitwiseAND(F.lit(0xFFFFFFFF))).alias("mark")
-    lists = lambda marks: marks.groupBy("place", "lone", "content").agg(F.collect_list("mark").alias("firsts"))
+        F.min("place").alias("place"), F.min("lone").alias("least")).select(
+        "hash", "other", "place", F.when(F.col("place") == LAST, F.col("least")).otherwise(0).alias("lone"))
+    lists = lambda found: found.groupBy("place", "lone", "content").agg(F.collect_list("hash").alias("firsts"))
     if reused.isEmpty():
-        return lists(first.select("place", "lone", F.lit(0).cast("long").alias("content"), mark))
+        return lists(first.select("place", "lone", F.lit(0).cast("long").alias("content"), "hash"))
     first = pin(first)
     keys = broadcast_if_small(reused)
-    single = first.join(keys, ["place", "lone"], "left_anti").select("place", "lone", F.lit(0).cast("long").alias("content"), mark)
+    single = first.join(keys, ["place", "lone"], "left_anti").select("place", "lone", F.lit(0).cast("long").alias("content"), "hash")
     texts = documents.join(keys, ["place", "lone"], "left_semi").dropDuplicates(["place", "lone", "content"])
-    shared = candidate_windows(texts, ["place", "lone", "content"], bits).join(
-        first.join(keys, ["place", "lone"], "left_semi"), ["hash", "other", "place", "lone", "start"])
-    return lists(single.union(shared.select("place", "lone", "content", mark)))
+    window = ["hash", "other", "place", "lone"]
+    shared = pin(candidate_windows(texts, ["place", "lone", "content"], bits).join(
+        first.join(keys, ["place", "lone"], "left_semi"), window))
+    earliest = shared.groupBy(*window).agg(F.min("start").alias("start"))
+    found = shared.join(earliest, [*window, "start"]).select("place", "lone", "content", "hash")
+    return lists(single.union(found))
 
 
 def _keep(texts: pa.Array, firsts: pa.Array, bits: np.ndarray) -> list[pa.Array]:
@@ -148,14 +148,17 @@ def _keep(texts: pa.Array, firsts: pa.Array, bits: np.ndarray) -> list[pa.Array]
     data, offsets = text_bytes(texts)
     known = firsts.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
     owner = firsts.value_parent_indices().to_numpy()
-    salted = lambda marks, rows: mix(marks.view(np.uint64)) + mix(rows.astype(np.uint64))
+    salted = lambda hashes, rows: mix(hashes.view(np.uint64)) + mix(rows.astype(np.uint64))
     known = salted(known, owner)
     n_words, n_removed, kept = [], [], []
     for first, end, words in slices(texts, SPACED):
         starts, hashes = _candidates(words, bits)
         text = np.searchsorted(words.first, starts, side="right") - 1
         own = known[np.searchsorted(owner, first):np.searchsorted(owner, end)]
-        again = starts[~np.isin(salted(_marks(starts - words.first[text], hashes), text + first), own)]
+        marks = salted(hashes, text + first)
+        new = np.flatnonzero(np.isin(marks, own))
+        new = new[np.unique(marks[new], return_index=True)[1]]  # the first of equal windows in a text
+        again = np.delete(starts, new)
         gone = _within(again, again + WINDOW, len(words.hashes))
         ends = words.first + words.counts
         total = np.concatenate(([0], np.cumsum(gone)))

@@ -179,3 +179,12 @@ def test_rows_without_a_key_are_documents_of_their_own(documents):
     docs = documents([(None, words(0, 30))] * 4 + [(None, words(100, 30)), ((1 << 63) - 1, words(100, 30))])
     found = without_repeated_passages(docs.select("doc_id", "text")).collect()
     assert sorted((r.doc_id is None, r.n_removed) for r in found) == [(False, 0), (True, 0)] + [(True, 30)] * 4
+
+
+def test_first_windows_are_found_without_sorting_all_of_them(spark, documents):
+    placed = documents([(i, words(0, 40)) for i in range(3)]).select(
+        F.col("doc_id").alias("place"), F.lit(0).cast("long").alias("lone"), "text", F.lit(0).cast("long").alias("content"))
+    bits = spark.sparkContext.broadcast(np.full(1 << 17, 255, np.uint8))  # every window may repeat
+    lists = first_windows(placed, reused_keys(placed), bits)
+    assert "SortAggregate" not in lists._jdf.queryExecution().executedPlan().toString()
+    assert [(r.place, len(r.firsts)) for r in lists.collect()] == [(0, 21)]
