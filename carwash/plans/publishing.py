@@ -7,6 +7,8 @@ key carried by a large share of the registry never sits in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from carwash.session import broadcast_if_small, job_dir, pin, writes_results
 from carwash.sources.registry import Registry
 
 KEY = VEHICLES.key
+# Ids alone are small: so many take about 200 MB when they are shipped.
+MAX_BROADCAST_KEYS = 8_000_000
 
 
 def raw(column: str) -> str:
@@ -38,12 +42,14 @@ def faults(column: str, when: str) -> list[tuple[str, Column]]:
     return found
 
 
-def judged(facts: DataFrame, reg: Registry, as_of) -> DataFrame:
+def judged(facts: DataFrame, reg: Registry, as_of, carry: tuple[str, ...] = ()) -> DataFrame:
     """``facts`` cleaned and audited by what the whole registry teaches, with
-    orphan flags and ``n_invalid``, the columns with a fault before cleaning."""
+    orphan flags and ``n_invalid``, the columns with a fault before cleaning.
+    Columns named in ``carry`` pass through."""
     stats = cleaning.learn(reg.vehicles, reg.vehicle_classes, reg.brands, reg.lines_name)
     flagged = orphan_flags(facts, vehicle_foreign_keys(reg))
-    audit = cleaning.apply(flagged, stats, as_of, audit=True, carry=tuple(f"__orphan_{c}" for c in VEHICLES.foreign_keys))
+    audit = cleaning.apply(flagged, stats, as_of, audit=True,
+                           carry=(*carry, *[f"__orphan_{c}" for c in VEHICLES.foreign_keys]))
     n_invalid = F.lit(0)
     for column in VEHICLE_COLUMNS:
         any_fault = F.lit(False)
@@ -103,20 +109,26 @@ def publish_conforming_registry(spark: SparkSession, data_dir: str, as_of=SNAPSH
     Returns the published table."""
     out_dir = out_dir or job_dir(spark, "publish_conforming_registry")
     reg = Registry(spark, data_dir)
-    causes = [F.when(fault, F.lit(f"{c}: {what}")) for c in VEHICLE_COLUMNS for what, fault in faults(c, "after")]
-    causes.append(F.when(F.char_length("plate_number") > PLATE_WIDTH, F.lit("plate_number: too long")))
-    twice = repeated_keys(reg).select(KEY, F.lit(True).alias("twice"))
-    rows = pin(judged(reg.vehicles, reg, as_of).join(broadcast_if_small(twice), KEY, "left").select(
-        *VEHICLE_COLUMNS, F.array_compact(F.array(*causes)).alias("reasons"), "twice",
+    causes = [(f"{c}: {what}", fault) for c in VEHICLE_COLUMNS for what, fault in faults(c, "after")]
+    causes.append(("plate_number: too long", F.char_length("plate_number") > PLATE_WIDTH))
+    # Nearly all rows are fit, so a row's faults are bits of a number, which are
+    # spelt out only for the rows that are rejected.
+    marks = reduce(Column.__add__, [F.when(fault, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, (_, fault) in enumerate(causes)])
+    reasons = F.array_compact(F.array(*[F.when(F.col("faults").bitwiseAND(F.lit(1 << i)) != 0, F.lit(cause))
+                                        for i, (cause, _) in enumerate(causes)]))
+    twice = broadcast_if_small(repeated_keys(reg).select(KEY, F.lit(True).alias("twice")), MAX_BROADCAST_KEYS)
+    rows = pin(judged(reg.vehicles.join(twice, KEY, "left"), reg, as_of, carry=("twice",)).select(
+        *VEHICLE_COLUMNS, marks.alias("faults"), "twice",
         F.when(F.col("twice"), preference()).alias("preference"), F.monotonically_increasing_id().alias("row")))
-    fit, rival = F.size("reasons") == 0, F.col("twice").isNotNull()
-    first = pin(rows.where(fit & rival).groupBy(KEY).agg(F.min(F.struct("preference", "row")).alias("first")))
-    rivals = rows.where(fit & rival).join(broadcast_if_small(first), KEY)
+    fit, rival = F.col("faults") == 0, F.col("twice").isNotNull()
+    others = pin(rows.where(~fit | rival))
+    first = pin(others.where(fit & rival).groupBy(KEY).agg(F.min(F.struct("preference", "row")).alias("first")))
+    rivals = others.where(fit & rival).join(broadcast_if_small(first), KEY)
     chosen = F.col("row") == F.col("first.row")
     why = F.when(F.col("preference") == F.col("first.preference"), F.lit("repeated")).otherwise(F.lit("superseded"))
 
     published = rows.where(fit & ~rival).select(*VEHICLE_COLUMNS).unionByName(rivals.where(chosen).select(*VEHICLE_COLUMNS))
-    rejected = rows.where(~fit).select(*VEHICLE_COLUMNS, "reasons").unionByName(
+    rejected = others.where(~fit).select(*VEHICLE_COLUMNS, reasons.alias("reasons")).unionByName(
         rivals.where(~chosen).select(*VEHICLE_COLUMNS, F.array(why).alias("reasons")))
     tables = []
     for name, table in (("published", published), ("rejected", rejected)):

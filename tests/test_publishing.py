@@ -59,6 +59,13 @@ def test_only_conforming_rows_are_published_once(spark, folder):
                         (4, "plate_number: too long"): 1, (None, "vehicle_id: null"): 1}
 
 
+def test_reasons_are_spelt_out_only_for_rejected_rows(spark, folder, monkeypatch):
+    pinned, pin = [], publishing.pin
+    monkeypatch.setattr(publishing, "pin", lambda df: pinned.append(df.columns) or pin(df))
+    publishing.publish_conforming_registry(spark, folder, out_dir=tempfile.mkdtemp(prefix="carwash-publish-"))
+    assert pinned and not any("reasons" in columns for columns in pinned)
+
+
 def test_every_changed_value_is_logged(spark, folder):
     got = {tuple(r) for r in reporting.cleaning_change_log(spark, folder).collect()}
     assert got == {
